@@ -48,6 +48,8 @@ def with_sequence_keys(rows: DataFrame, order: list[str], start: Column, key_col
     with a reliable checkpoint, so keys do not change if tasks are rerun.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    if ranged.isEmpty():
+        return ranged.withColumn(key_col, F.lit(None).cast("bigint"))
     numbered = ranged.withColumns({"_part": F.spark_partition_id(),
                                    "_row": F.monotonically_increasing_id()})
     counts = numbered.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))

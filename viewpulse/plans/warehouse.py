@@ -9,6 +9,7 @@ maximum in natural-key order.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -239,10 +240,13 @@ def warehouse_daily_loads(spark: SparkSession, root: str) -> DataFrame:
     """
     wh = _existing_warehouse(spark, root, "warehouse_daily_loads")
     history = read_history(spark, table_path(root, "history_rows"))
-    day = F.to_date("timestamp")
-    days = [r[0] for r in history.select(day.alias("d")).distinct().orderBy("d").collect()]
+    days = [r[0] for r in history.select(F.to_date("timestamp").alias("d")).distinct()
+            .orderBy("d").collect()]
     for d in days:
-        load_warehouse(wh, stored_history(history.where(day == F.lit(d))))
+        start = dt.datetime.combine(d, dt.time())
+        day = (F.col("timestamp") >= F.lit(start)) & (
+            F.col("timestamp") < F.lit(start + dt.timedelta(days=1)))
+        load_warehouse(wh, stored_history(history.where(day)))
     return facts_with_natural_keys(wh).select(*DAILY_COLUMNS)
 
 

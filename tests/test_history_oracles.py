@@ -35,3 +35,17 @@ def test_explorer_order(spark, root):
     rows = history.explore_history(spark, root).collect()
     views = [r["views"] for r in rows]
     assert views == sorted(views, reverse=True)
+
+
+def test_compaction_rerun_replaces_output(spark, root):
+    import tempfile
+    from viewpulse.sources.tables import read_table
+    from viewpulse.sources.versioned import VersionedTable
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="compact-"), history.COMPACTED)
+    source = read_table(spark, root, "history_rows")
+    history.write_compacted(source, table)
+    history.write_compacted(source, table)
+    stored = table.read()
+    assert stored.count() == source.select("seq").distinct().count()
+    null_months = stored.where("upload_month IS NULL").count()
+    assert null_months == stored.where("upload_date IS NULL").count()

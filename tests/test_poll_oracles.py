@@ -9,6 +9,7 @@ CASES = {
     "ingest_job": (polls.ingest_job, polls.INGEST_JOB_SQL),
     "ingest_defaults_report": (polls.ingest_defaults_report, polls.INGEST_DEFAULTS_REPORT_SQL),
     "poll_health_report": (polls.poll_health_report, polls.POLL_HEALTH_REPORT_SQL),
+    "poll_to_history": (polls.poll_to_history, polls.POLL_TO_HISTORY_SQL),
 }
 
 

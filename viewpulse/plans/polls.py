@@ -10,6 +10,8 @@ from viewpulse.operators.decode import decode_messages
 from viewpulse.operators.ingest import (
     chart_items, defaulted_fields, encode_messages, normalize_items, poll_health,
 )
+from viewpulse.plans.topic import sql_duration as _sql_duration
+from viewpulse.plans.topic import sql_upload_date as _sql_upload_date
 from viewpulse.session import scratch_path, use_utc
 from viewpulse.sources.tables import read_table
 from viewpulse.sources.topic import write_messages
@@ -136,3 +138,13 @@ SELECT day, count(*) AS polls, count(*) FILTER (WHERE failed) AS failed,
        CAST(coalesce(sum(n) FILTER (WHERE NOT failed), 0) AS BIGINT) AS items
 FROM p GROUP BY day
 """
+
+POLL_TO_HISTORY_SQL = f"""
+WITH messages AS ({INGEST_JOB_SQL})
+SELECT poll_id, item_index, id, title, platform, view_count, like_count, comment_count,
+       {_sql_upload_date('upload_date')} AS upload_date, {_sql_duration('duration')} AS duration,
+       try_cast(extraction_date AS TIMESTAMPTZ) AS event_time,
+       try_cast(view_count::HUGEINT + 100 + 5 * like_count::HUGEINT + 10 * comment_count::HUGEINT AS BIGINT)
+         AS engagement_score
+FROM messages
+"""

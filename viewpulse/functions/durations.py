@@ -10,19 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO = r"^P(?:(\d+)D)?(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
+# The whole accepted ISO form; checked once per value.
+_ISO = r"^P(?:\d+D)?(?:T(?=\d)(?:\d+H)?(?:\d+M)?(?:\d+S)?)?$"
 _DIGITS = r"^\d+$"
+# Once the form is known, each part is found by its unit letter.
+_PARTS = ((r"(\d+)D", 86400), (r"(\d+)H", 3600), (r"(\d+)M", 60), (r"(\d+)S", 1))
 
 
-def _part(text: Column, group: int) -> Column:
-    value = F.regexp_extract(text, _ISO, group)
+def _part(text: Column, pattern: str) -> Column:
+    value = F.regexp_extract(text, pattern, 1)
     return F.when(value == "", F.lit(0).cast("bigint")).otherwise(value.try_cast("bigint"))
 
 
 def _weighted(text: Column) -> Column:
     total = F.lit(0).cast("bigint")
-    for group, weight in ((1, 86400), (2, 3600), (3, 60), (4, 1)):
-        total = F.try_add(total, F.try_multiply(_part(text, group), F.lit(weight)))
+    for pattern, weight in _PARTS:
+        total = F.try_add(total, F.try_multiply(_part(text, pattern), F.lit(weight)))
     return total
 
 

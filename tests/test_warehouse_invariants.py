@@ -64,3 +64,18 @@ def test_daily_loads_end_with_the_single_load_facts(spark, root):
     from viewpulse.plans.warehouse import facts_with_natural_keys
     single = facts_with_natural_keys(wh).select(*natural)
     assert sorted(map(tuple, daily.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
+
+
+def test_strict_load_fails_on_unparsable_dates(spark, root):
+    import pytest
+    from pyspark.errors import PySparkException
+    from viewpulse.plans.history import upload_date_validation
+    history = read_history(spark, table_path(root, "history_rows"))
+    assert upload_date_validation(spark, root).count() > 0
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), base=root)
+    with pytest.raises(PySparkException):
+        load_warehouse(wh, stored_history(history), strict=True)
+    clean = history.where(F.col("upload_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
+                          & F.col("upload_date").substr(6, 2).isin("01", "03"))
+    load_warehouse(Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), base=root),
+                   stored_history(clean), strict=True)

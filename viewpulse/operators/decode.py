@@ -115,8 +115,13 @@ def classify_messages(topic: DataFrame, keep: tuple[str, ...] = ("partition", "o
     for name in schemas.MESSAGE_FIELDS:
         cols[f"{name}_kind"] = json_kind(F.col(_field(name)))
     typed = typed_columns()
-    for name in (*schemas.TEXT_FIELDS, *schemas.COUNTER_FIELDS, "duration", "extraction_date"):
-        cols[f"{name}_ok"] = typed[name].isNotNull()
+    # A string or 64-bit integer variant always converts, so the kind alone
+    # decides validity of text fields and counters (no value is extracted).
+    for name in schemas.TEXT_FIELDS:
+        cols[f"{name}_ok"] = F.schema_of_variant(F.col(_field(name))) == "STRING"
+    for name in schemas.COUNTER_FIELDS:
+        cols[f"{name}_ok"] = F.schema_of_variant(F.col(_field(name))) == "BIGINT"
+    cols["duration_ok"] = typed["duration"].isNotNull()
     cols["upload_date_ok"] = parse_upload_date(typed["upload_date_text"]).isNotNull()
     cols["extraction_date_ok"] = F.try_to_timestamp(typed["extraction_date"]).isNotNull()
     counters = {n: F.coalesce(typed[n], F.lit(0).cast("bigint")) for n in schemas.COUNTER_FIELDS}

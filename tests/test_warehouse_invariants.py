@@ -43,9 +43,9 @@ def test_interrupted_load_completes_on_rerun(spark, root):
     from viewpulse.plans.warehouse import load_dim_video
     load_dim_video(wh, obs)
     load_warehouse(wh, obs)
-    reference = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), base=root)
-    load_warehouse(reference, obs)
-    assert _snapshot(wh) == _snapshot(reference)
+    expected = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), base=root)
+    load_warehouse(expected, obs)
+    assert _snapshot(wh) == _snapshot(expected)
 
 
 def test_missing_history_loads_nothing(spark, root):

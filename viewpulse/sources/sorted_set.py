@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 
 from viewpulse.operators.peaks import latest_per_title
 
+# Sorted-set key that the live dashboard reads its top ten from.
 BOARD_KEY = "ranking_viralidad"
 CHUNK = 500
 

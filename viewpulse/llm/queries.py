@@ -15,6 +15,7 @@ from viewpulse.llm.language import learn_languages, predict_languages
 from viewpulse.llm.line_dedup import keep_lines, line_keep_bitmaps
 from viewpulse.llm.packing import pack_documents
 from viewpulse.llm.secrets import scan_secrets, span_text
+from viewpulse.llm.similar import similar_groups
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -77,3 +78,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents repeat another, and which of each group stays."""
     return exact_duplicates(read_collection(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return similar_groups(read_collection(spark, root, "documents"), shingle_words=3, percent=90)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewpulse.llm.common import slices
 
@@ -112,16 +113,18 @@ class _WordRows(dict):
             self.update(first)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row, from the text alone.
+def add_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """``docs`` with the columns ``lang_pred`` and ``score``, from the text alone.
 
     ``score`` is the posterior probability of the language, all being
     equally likely beforehand.  A text that is null or has no letter gets
     ``und`` and 0, as does every text if the model knows no language; ties
-    go to the first language in alphabetical order.
+    go to the first language in alphabetical order.  Columns of these two
+    names that were there before are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred", "score")
+    columns = docs.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordRows(shared.value)
@@ -129,7 +132,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
         for batch in slices(batches):
             known.trim()
             found, scores = [], []
-            for text in batch["text"].to_pylist():
+            for text in batch[text_column].to_pylist():
                 words = _WORD.findall((text or "").lower())
                 if not languages or not any(c.isalpha() for word in words for c in word):
                     found.append(UNDETERMINED)
@@ -140,8 +143,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
                 best = int(total.argmax())
                 found.append(languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                [*columns, "lang_pred", "score"])
+
+    return docs.mapInArrow(predict, T.StructType([
+        *docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double")
+
+def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """``doc_id, lang_pred, score`` for every row; see ``add_languages``."""
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return add_languages(texts, model).select("doc_id", "lang_pred", "score")

@@ -66,9 +66,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
                        "value": hashlib.blake2b(value.encode(), digest_size=16).hexdigest()}
                       for start, rank, end, value in find_candidates(text)] for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["owner"], batch["repository"], pa.array(spans, kind)],
-                ["doc_id", "owner", "repository", "found"])
-    return docs.mapInArrow(scan, f"doc_id long, owner string, repository string, found array<{SPAN}>")
+                [*(batch[name] for name in kept), pa.array(spans, kind)], [*kept, "found"])
+    kept = ["doc_id", "text_hash", "owner", "repository"]
+    return docs.mapInArrow(scan, f"doc_id long, text_hash long, owner string, repository string, found array<{SPAN}>")
 
 
 def value_ownership(candidates: DataFrame) -> DataFrame:
@@ -83,19 +83,19 @@ def value_ownership(candidates: DataFrame) -> DataFrame:
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  owner_column: str = "source", repository_column: str | None = None,
                  example_owners: int = 3) -> DataFrame:
-    """``doc_id, spans``: the secrets of every document, one row per input row.
+    """``doc_id, text_hash, spans``: the secrets of every document, one row per input row.
 
     A span has ``start`` and ``end`` in code points, its ``kind`` and
     whether it is ``live`` (fewer than ``example_owners`` owners hold the
     value) or a widely copied example.  Spans are in order of start, then
     kind.  Without a ``repository_column`` each document is a repository; a
     null owner is one owner of its own.  A null or empty text has no spans.
-    Rows that repeat an id get the same spans only if their texts agree.
+    ``text_hash`` (``xxhash64`` of the text) tells apart rows that repeat an id.
     """
     repository = F.col(repository_column or id_column).cast("string")
     candidates = stage(_candidates(docs.select(
         F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"),
-        F.col(owner_column).cast("string").alias("owner"), repository.alias("repository")))
+        F.xxhash64(text_or_empty(text_column)).alias("text_hash"), F.col(owner_column).cast("string").alias("owner"), repository.alias("repository")))
         .withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     live = value_ownership(candidates).select("value", (F.col("owners") < example_owners).alias("live"))
     judged = (
@@ -105,8 +105,8 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
             "span.start", "span.rank", "span.end", "span.kind", "live"))).alias("spans")))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,live:boolean>>")
-    return candidates.select("row", "doc_id").join(judged, "row", "left").select(
-        "doc_id", F.coalesce("spans", none).alias("spans"))
+    return candidates.select("row", "doc_id", "text_hash").join(judged, "row", "left").select(
+        "doc_id", "text_hash", F.coalesce("spans", none).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:

@@ -33,14 +33,16 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         texts.withColumn("norm", lower_ascii(F.col("raw")))
         .select("doc_id", F.xxhash64("norm").alias("h1"), F.xxhash64(F.lit(1), "norm").alias("h2"),
                 F.sha2("norm", 256).alias("text_sha256")), "fingerprints")
-    repeated = prints.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
+    # Staged sides let Spark split a join on a hash that fills one partition.
+    repeated = stage(prints.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2"), "repeated-hashes")
     suspects = prints.join(repeated, ["h1", "h2"], "left_semi").select("doc_id").distinct()
     compared = (
         texts.join(suspects, texts["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
         .withColumn("norm", lower_ascii(F.col("raw")))
         .groupBy(F.xxhash64("norm").alias("h1"), F.xxhash64(F.lit(1), "norm").alias("h2"), "norm")
         .agg(pick("doc_id").alias("group_keep"), F.count(F.lit(1)).alias("n")))
-    groups = compared.select("h1", "h2", F.sha2("norm", 256).alias("text_sha256"), "group_keep", "n")
+    groups = stage(compared.select("h1", "h2", F.sha2("norm", 256).alias("text_sha256"), "group_keep", "n"),
+                   "text-groups")
     keep_id = F.coalesce("group_keep", "doc_id")
     return (prints.join(groups, ["h1", "h2", "text_sha256"], "left")
             .select("doc_id", keep_id.alias("keep_id"), F.coalesce("n", F.lit(1)).alias("group_size"),

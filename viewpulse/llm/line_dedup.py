@@ -47,9 +47,10 @@ def line_keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: s
         hashes.repartitionByRange("h1", "h2", "shard")
         .withColumn("before", F.lag("doc_id").over(in_order))
         .where(F.col("before").isNull() | (F.col("before") != F.col("doc_id"))))
-    repeated = (first_in_document.groupBy("h1", "h2")
-                .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-                .where(F.col("documents") >= min_docs).select("h1", "h2", "keeper"))
+    # A staged side lets Spark split the join on a line that fills one partition.
+    repeated = stage(first_in_document.groupBy("h1", "h2")
+                     .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+                     .where(F.col("documents") >= min_docs).select("h1", "h2", "keeper"), "repeated-lines")
     dropped = hashes.join(repeated, ["h1", "h2"]).where("doc_id < keeper")
     bit = F.expr(f"shiftleft(1L, position % {WORD_BITS})")
     words = (dropped.groupBy("doc_id", F.expr(f"position div {WORD_BITS}").alias("word"))

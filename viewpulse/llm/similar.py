@@ -161,14 +161,17 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
     prints = stage(_fingerprints(texts, shingle_words, similarity), "shingle-fingerprints")
     filled = prints.where("n_shingles > 0 and doc_id is not null")
-    groups = filled.groupBy("n_shingles", "w1", "w2").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    equal = filled.join(groups.where("n > 1"), ["n_shingles", "w1", "w2"]).select(
-        F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    # Staged sides let Spark split joins on a key that fills one partition.
+    groups = stage(filled.groupBy("n_shingles", "w1", "w2").agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "equal-sets")
+    equal = stage(filled.select("doc_id", "n_shingles", "w1", "w2").join(groups, ["n_shingles", "w1", "w2"]).select(
+        F.col("doc_id").alias("a"), F.col("first").alias("b")), "equal-links")
     distinct = filled.join(equal.where("a != b"), filled["doc_id"] == F.col("a"), "left_anti")
 
-    members = distinct.select("doc_id", "n_shingles", "bits", F.explode("tiles").alias("tile"))
-    shared = members.groupBy("tile").agg(F.min("doc_id").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    tiles = stage(members.select("doc_id", "tile").join(shared.select("tile", "lead"), "tile"), "tiles")
+    members = distinct.select("doc_id", F.explode("tiles").alias("tile"))
+    shared = stage(members.groupBy("tile").agg(
+        F.min("doc_id").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-tiles")
+    tiles = stage(members.join(shared, "tile").select("tile", "doc_id", "lead"), "tiles")
 
     sketch = distinct.select("doc_id", "n_shingles", "bits")
     flipped = " + ".join(f"bit_count(x.bits[{n}] ^ y.bits[{n}])" for n in range(SIGNATURE_WORDS))

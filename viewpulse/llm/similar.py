@@ -173,32 +173,38 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
         F.min("doc_id").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-tiles")
     tiles = stage(members.join(shared, "tile").select("tile", "doc_id", "lead"), "tiles")
 
-    sketch = distinct.select("doc_id", "n_shingles", "bits")
+    sketch = stage(distinct.select("doc_id", F.struct("n_shingles", "bits").alias("sketch")), "sketches")
     flipped = " + ".join(f"bit_count(x.bits[{n}] ^ y.bits[{n}])" for n in range(SIGNATURE_WORDS))
     # Sets of sizes m and n that differ in at least d values share at most (m + n - d) / 2.
     possible = F.expr(f"(100 + {percent}) * (x.n_shingles + y.n_shingles - ({flipped}))"
                       f" >= 2 * {percent} * (x.n_shingles + y.n_shingles)"
                       f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        return (pairs.distinct().join(sketch.select(F.col("doc_id").alias("a"), F.struct("n_shingles", "bits").alias("x")), "a")
-                .join(sketch.select(F.col("doc_id").alias("b"), F.struct("n_shingles", "bits").alias("y")), "b")
-                .where(possible).select("a", "b"))
-
-    with_lead = tiles.where("doc_id != lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))
-    near = stage(_verified(candidates(with_lead), texts, shingle_words, percent), "links-to-leads")
+    with_lead = (
+        tiles.where("doc_id != lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")).distinct()
+        .join(sketch.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x")), "a")
+        .join(sketch.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y")), "b")
+        .where(possible).select("a", "b"))
+    near = stage(_verified(with_lead, texts, shingle_words, percent), "links-to-leads")
     parts = connected_components(near)
 
     def part_of(column: str) -> DataFrame:
         return parts.select(F.col("node").alias(column), F.col("component").alias(f"{column}_part"))
 
-    placed = tiles.join(part_of("doc_id"), "doc_id", "left").join(part_of("lead"), "lead", "left").select(
-        "tile", "doc_id", F.coalesce("doc_id_part", "doc_id").alias("part"), F.coalesce("lead_part", "lead").alias("lead_part"))
-    apart = placed.where("part != lead_part").select("tile", F.col("doc_id").alias("a"), F.col("part").alias("a_part"))
-    others = placed.select("tile", F.col("doc_id").alias("b"), F.col("part").alias("b_part"), "lead_part")
-    # The tile's first document was compared already; of two that are apart, one comparison is enough.
-    rest = apart.join(others, "tile").where("a_part != b_part and (b_part = lead_part or a < b)").select("a", "b")
-    more = _verified(candidates(rest), texts, shingle_words, percent)
+    placed = stage(
+        tiles.join(part_of("doc_id"), "doc_id", "left").join(part_of("lead"), "lead", "left").select(
+            "tile", "doc_id", F.coalesce("doc_id_part", "doc_id").alias("part"),
+            F.coalesce("lead_part", "lead").alias("lead_part")), "placed-tiles")
+    open_tiles = placed.where("part != lead_part").select("tile").distinct()
+    placed = placed.join(open_tiles, "tile", "left_semi").join(sketch, "doc_id")
+    apart = placed.where("part != lead_part").select(
+        "tile", F.col("doc_id").alias("a"), F.col("part").alias("a_part"), F.col("sketch").alias("x"))
+    others = placed.select("tile", F.col("doc_id").alias("b"), F.col("part").alias("b_part"), "lead_part",
+                           F.col("sketch").alias("y"))
+    # Of two that are both apart from the lead, one comparison is enough.
+    rest = apart.join(others, (apart["tile"] == others["tile"]) & F.expr(
+        "a_part != b_part and (b_part = lead_part or a < b)") & possible).select("a", "b").distinct()
+    more = _verified(rest, texts, shingle_words, percent)
 
     found = connected_components(equal.unionByName(near).unionByName(more))
     return prints.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left").select(

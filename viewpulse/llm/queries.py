@@ -13,7 +13,9 @@ from viewpulse.llm.exact_dedup import exact_duplicates
 from viewpulse.llm.html_text import extract_text
 from viewpulse.llm.language import learn_languages, predict_languages
 from viewpulse.llm.line_dedup import keep_lines, line_keep_bitmaps
+from viewpulse.llm.neighbours import search
 from viewpulse.llm.packing import pack_documents
+from viewpulse.llm.pitman_yor import score_texts
 from viewpulse.llm.secrets import scan_secrets, span_text
 from viewpulse.llm.similar import similar_groups
 
@@ -83,3 +85,13 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return similar_groups(read_collection(spark, root, "documents"), shingle_words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return search(read_collection(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a model of nine tenths of them."""
+    return score_texts(read_collection(spark, root, "documents"), fold("doc_id", 10) != 0)

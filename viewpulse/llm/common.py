@@ -40,7 +40,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     neither a lost executor nor a second use repeats the work before it.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

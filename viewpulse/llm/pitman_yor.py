@@ -39,7 +39,11 @@ _LOWER = {c: c + 32 for c in range(65, 91)}
 _WORD = re.compile(f"[^{ASCII_SPACE}]+")
 END = ""
 
-BLOCK_ROWS = ("block long, doc_id long, learn boolean, tokens binary, word int, ending int, hash long, "
+# What a word's model row holds for each context it was seen in.
+SEATS = np.dtype([("context", "u1"), ("seats", "<f4")])
+
+# A row is a document (``word``: its length) or a word (CONTEXTS times its number, plus the context it makes).
+BLOCK_ROWS = ("block long, doc_id long, learn boolean, tokens binary, word int, hash long, "
               "contexts array<int>, counts array<int>")
 
 
@@ -83,7 +87,7 @@ def _lists(keys: np.ndarray, rows: int, values: np.ndarray, kind: type) -> pa.Li
 def _number(docs: DataFrame) -> DataFrame:
     """Blocks of numbered documents, with a row for each block's distinct words."""
     names = [field.split()[0] for field in BLOCK_ROWS.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.int32(), pa.int64(),
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.int64(),
              pa.list_(pa.int32()), pa.list_(pa.int32())]
 
     def rows(count: int, **columns) -> pa.RecordBatch:
@@ -95,8 +99,8 @@ def _number(docs: DataFrame) -> DataFrame:
         endings = vocabulary.endings()
         keys, counts = np.unique(tokens * CONTEXTS + pairs_before(tokens, endings), return_counts=True)
         size = len(vocabulary)
-        whole = rows(size, block=pa.array(np.full(size, block)), word=pa.array(np.arange(size, dtype=np.int32)),
-                     ending=pa.array(endings.astype(np.int32)), hash=pa.array(vocabulary.hashes()),
+        whole = rows(size, block=pa.array(np.full(size, block)), word=pa.array((np.arange(size) * CONTEXTS + endings).astype(np.int32)),
+                     hash=pa.array(vocabulary.hashes()),
                      contexts=_lists(keys // CONTEXTS, size, keys % CONTEXTS, np.int32),
                      counts=_lists(keys // CONTEXTS, size, counts, np.int32))
         for start in range(0, size, 50_000):
@@ -106,16 +110,17 @@ def _number(docs: DataFrame) -> DataFrame:
         from pyspark import TaskContext
         block, vocabulary, learned, total = TaskContext.get().partitionId() << 32, Vocabulary(), [], 0
         for batch in slices(batches):
-            found = []
+            found, sizes = [], []
             for text, learn in zip(batch["text"].to_pylist(), batch["learn"].to_pylist()):
                 parts = _WORD.findall(text.lower() if text.isascii() else text.translate(_LOWER))
                 tokens = np.fromiter(map(vocabulary.__getitem__, [*parts, END]), np.int64, len(parts) + 1)
                 total += len(tokens)
                 if learn:
                     learned.append(tokens)
-                found.append(tokens.astype(np.int32).tobytes())
+                found.append(pa.compress(tokens.astype(np.int32).tobytes(), "zstd", asbytes=True))
+                sizes.append(len(tokens))
             yield rows(len(found), block=pa.array(np.full(len(found), block)), doc_id=batch["doc_id"], learn=batch["learn"],
-                       tokens=pa.array(found, pa.binary()))
+                       tokens=pa.array(found, pa.binary()), word=pa.array(sizes, pa.int32()))
             if total >= BLOCK_TOKENS:
                 yield from words(block, vocabulary, learned)
                 block, vocabulary, learned, total = block + 1, Vocabulary(), [], 0
@@ -215,35 +220,37 @@ def _averaged(words: DataFrame, shared: Restaurants) -> DataFrame:
             kept = list(islice(shared.sweep(word, context, count, batch.num_rows), BURN_IN, SWEEPS))
             likely = np.mean([shared.parent(above, own, n) for n, (_, above, own) in enumerate(kept, BURN_IN + 1)], axis=0)
             seats = np.mean([count - shared.discount * tables for tables, _, _ in kept], axis=0)
+            cells = np.empty(len(seats), SEATS)
+            cells["context"], cells["seats"] = context, seats
+            ends = np.searchsorted(word, np.arange(batch.num_rows + 1))
+            packed = [cells[start:end].tobytes() for start, end in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch["hash"], pa.array(np.bincount(word, count, batch.num_rows).astype(np.int64)),
-                 pa.array(likely.astype(np.float32)), batch["contexts"], _lists(word, batch.num_rows, seats, np.float32)],
-                ["hash", "known", "likely", "contexts", "seats"])
+                 pa.array(likely.astype(np.float32)), pa.array(packed, pa.binary())], ["hash", "known", "likely", "seats"])
     return words.select("hash", "contexts", "counts").mapInArrow(
-        average, "hash long, known long, likely float, contexts array<int>, seats array<float>")
+        average, "hash long, known long, likely float, seats binary")
 
 
 def _score_block(documents: pa.Table, words: pa.Table, shared: Restaurants) -> pa.Table:
     """Score one block's documents with the model rows of its words."""
     words = words.combine_chunks()
-    number, size = words["word"].to_numpy(), len(words)
+    (number, ending), size = np.divmod(words["word"].to_numpy(), CONTEXTS), len(words)
     sweeps = range(BURN_IN + 1, SWEEPS + 1)
     unseen = np.mean([shared.parent(0.0, 0.0, n) for n in sweeps])
     known, likely, endings = np.zeros(size), np.full(size, unseen), np.zeros(size, np.int64)
     known[number] = words["known"].fill_null(0).to_numpy()
     likely[number] = words["likely"].fill_null(unseen).to_numpy()
-    endings[number] = words["ending"].to_numpy()
+    endings[number] = ending
     seats = np.zeros((CONTEXTS, size), np.float32)
-    for chunk in words.to_batches():
-        lengths = chunk["contexts"].fill_null([]).value_lengths().to_numpy(zero_copy_only=False)
-        seats[chunk["contexts"].flatten().to_numpy(), np.repeat(chunk["word"].to_numpy(), lengths)] = (
-            chunk["seats"].flatten().to_numpy())
+    packed = words["seats"].fill_null(b"").to_pylist()
+    cells = np.frombuffer(b"".join(packed), SEATS)
+    seats[cells["context"], np.repeat(number, [len(own) // SEATS.itemsize for own in packed])] = cells["seats"]
     opening = np.mean([STRENGTH + shared.discount * shared.tables[n][:CONTEXTS] for n in sweeps], axis=0)
     total = shared.customers.sum()
     single = np.log10((known + 0.1) / (total + 0.1 * (shared.words + 1)))
     rows = []
-    for tokens in documents["tokens"].to_pylist():
-        tokens = np.frombuffer(tokens, np.int32)
+    for packed, length in zip(documents["tokens"].to_pylist(), documents["word"].to_pylist()):
+        tokens = np.frombuffer(pa.decompress(packed, 4 * length, "zstd"), np.int32)
         before = pairs_before(tokens, endings)
         odds = (seats[before, tokens] + opening[before] * likely[tokens]) / (STRENGTH + shared.customers[before])
         rows.append((len(tokens), int((known[tokens] > 0).sum()), int(total), float(single[tokens].sum()),
@@ -269,16 +276,16 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     blocks = stage(_number(texts), "numbered-blocks")
     asked = blocks.where("hash is not null")
     words = stage(
-        asked.select("hash", F.explode(F.arrays_zip("contexts", "counts")).alias("c"))
+        asked.select("hash", F.explode(F.arrays_zip("contexts", "counts")).alias("c")).repartition("hash")
         .groupBy("hash", F.col("c.contexts").alias("context")).agg(F.sum("c.counts").alias("n"))
         .groupBy("hash").agg(F.collect_list(F.struct("context", "n")).alias("c"))
         .select("hash", F.col("c.context").alias("contexts"), F.col("c.n").alias("counts")), "word-counts")
     shared = _sample(words)
     model = stage(_averaged(words, shared), "word-model")
-    answers = asked.select(F.col("block").alias("of_block"), "word", "ending", "hash").join(model, "hash", "left").drop("hash")
+    answers = asked.select(F.col("block").alias("of_block"), "word", "hash").join(model, "hash", "left").drop("hash")
 
     def score(documents: pa.Table, answered: pa.Table) -> pa.Table:
         return _score_block(documents, answered, shared)
 
-    return blocks.where("hash is null").select("block", "doc_id", "learn", "tokens").groupBy("block").cogroup(
+    return blocks.where("hash is null").select("block", "doc_id", "learn", "tokens", "word").groupBy("block").cogroup(
         answers.groupBy("of_block")).applyInArrow(score, SCORES)

@@ -249,7 +249,7 @@ def _score_block(documents: pa.Table, words: pa.Table, shared: Restaurants) -> p
     total = shared.customers.sum()
     single = np.log10((known + 0.1) / (total + 0.1 * (shared.words + 1)))
     rows = []
-    for packed, length in zip(documents["tokens"].to_pylist(), documents["word"].to_pylist()):
+    for packed, length in zip(documents["tokens"].to_pylist(), documents["length"].to_pylist()):
         tokens = np.frombuffer(pa.decompress(packed, 4 * length, "zstd"), np.int32)
         before = pairs_before(tokens, endings)
         odds = (seats[before, tokens] + opening[before] * likely[tokens]) / (STRENGTH + shared.customers[before])
@@ -287,5 +287,6 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     def score(documents: pa.Table, answered: pa.Table) -> pa.Table:
         return _score_block(documents, answered, shared)
 
-    return blocks.where("hash is null").select("block", "doc_id", "learn", "tokens", "word").groupBy("block").cogroup(
+    numbered = blocks.where("hash is null").select("block", "doc_id", "learn", "tokens", F.col("word").alias("length"))
+    return numbered.groupBy("block").cogroup(
         answers.groupBy("of_block")).applyInArrow(score, SCORES)

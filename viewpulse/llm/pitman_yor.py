@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from viewpulse.llm.common import ASCII_SPACE, slices, stage, text_or_empty
 
 CONTEXTS = 16
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 8_000_000
 SWEEPS, BURN_IN = 4, 1
 STRENGTH = 1.0
 # Customers who are seated one by one; after them, the next new table is drawn directly.
@@ -39,8 +39,9 @@ _LOWER = {c: c + 32 for c in range(65, 91)}
 _WORD = re.compile(f"[^{ASCII_SPACE}]+")
 END = ""
 
-# What a word's model row holds for each context it was seen in.
-SEATS = np.dtype([("context", "u1"), ("seats", "<f4")])
+# What a word's model row holds for each context it was seen in.  Seats are
+# kept as thousandths of a binary logarithm, which is exact to 1 in 2000.
+SEATS = np.dtype([("context", "u1"), ("seats", "<i2")])
 
 # A row is a document (``word``: its length) or a word (CONTEXTS times its number, plus the context it makes).
 BLOCK_ROWS = ("block long, doc_id long, learn boolean, tokens binary, word int, hash long, "
@@ -221,7 +222,7 @@ def _averaged(words: DataFrame, shared: Restaurants) -> DataFrame:
             likely = np.mean([shared.parent(above, own, n) for n, (_, above, own) in enumerate(kept, BURN_IN + 1)], axis=0)
             seats = np.mean([count - shared.discount * tables for tables, _, _ in kept], axis=0)
             cells = np.empty(len(seats), SEATS)
-            cells["context"], cells["seats"] = context, seats
+            cells["context"], cells["seats"] = context, np.rint(1000 * np.log2(seats))
             ends = np.searchsorted(word, np.arange(batch.num_rows + 1))
             packed = [cells[start:end].tobytes() for start, end in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -244,7 +245,7 @@ def _score_block(documents: pa.Table, words: pa.Table, shared: Restaurants) -> p
     seats = np.zeros((CONTEXTS, size), np.float32)
     packed = words["seats"].fill_null(b"").to_pylist()
     cells = np.frombuffer(b"".join(packed), SEATS)
-    seats[cells["context"], np.repeat(number, [len(own) // SEATS.itemsize for own in packed])] = cells["seats"]
+    seats[cells["context"], np.repeat(number, [len(own) // SEATS.itemsize for own in packed])] = 2.0 ** (cells["seats"] / 1000)
     opening = np.mean([STRENGTH + shared.discount * shared.tables[n][:CONTEXTS] for n in sweeps], axis=0)
     total = shared.customers.sum()
     single = np.log10((known + 0.1) / (total + 0.1 * (shared.words + 1)))

@@ -68,7 +68,7 @@ class Vocabulary(dict):
 
     def endings(self) -> np.ndarray:
         """The context that each word makes for the next; the start of a text follows an end."""
-        return np.fromiter((zlib.crc32(w[-2:].encode()) % CONTEXTS for w in self), np.int64, len(self))
+        return np.fromiter((zlib.crc32(w[-2:].encode()) % CONTEXTS for w in self), np.int32, len(self))
 
 
 def pairs_before(tokens: np.ndarray, endings: np.ndarray) -> np.ndarray:
@@ -96,7 +96,7 @@ def _number(docs: DataFrame) -> DataFrame:
             [columns[n] if n in columns else pa.nulls(count, k) for n, k in zip(names, kinds)], names)
 
     def words(block: int, vocabulary: Vocabulary, texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate([np.zeros(0, np.int64), *texts])
+        tokens = np.concatenate([np.zeros(0, np.int32), *texts])
         endings = vocabulary.endings()
         keys, counts = np.unique(tokens * CONTEXTS + pairs_before(tokens, endings), return_counts=True)
         size = len(vocabulary)
@@ -114,11 +114,11 @@ def _number(docs: DataFrame) -> DataFrame:
             found, sizes = [], []
             for text, learn in zip(batch["text"].to_pylist(), batch["learn"].to_pylist()):
                 parts = _WORD.findall(text.lower() if text.isascii() else text.translate(_LOWER))
-                tokens = np.fromiter(map(vocabulary.__getitem__, [*parts, END]), np.int64, len(parts) + 1)
+                tokens = np.fromiter(map(vocabulary.__getitem__, [*parts, END]), np.int32, len(parts) + 1)
                 total += len(tokens)
                 if learn:
                     learned.append(tokens)
-                found.append(pa.compress(tokens.astype(np.int32).tobytes(), "zstd", asbytes=True))
+                found.append(pa.compress(tokens.tobytes(), "zstd", asbytes=True))
                 sizes.append(len(tokens))
             yield rows(len(found), block=pa.array(np.full(len(found), block)), doc_id=batch["doc_id"], learn=batch["learn"],
                        tokens=pa.array(found, pa.binary()), word=pa.array(sizes, pa.int32()))

@@ -1,16 +1 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
-
-from viewpulse.functions.dates import iso_stamp, parse_upload_date, upload_day
-from viewpulse.functions.durations import duration_seconds
-from viewpulse.functions.json_fields import (
-    field_value, is_json_object, json_kind, json_long, json_text, parse_message,
-)
-from viewpulse.functions.labels import title_label, views_label
-from viewpulse.functions.scoring import engagement_score
-
-__all__ = [
-    "duration_seconds", "engagement_score", "field_value", "is_json_object", "iso_stamp",
-    "json_kind", "json_long", "json_text", "parse_message", "parse_upload_date",
-    "title_label", "upload_day",
-    "views_label",
-]

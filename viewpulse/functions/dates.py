@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YMD = r"^\d{4}-\d{2}-\d{2}$"
-_MDY = r"^\d{2}/\d{2}/\d{4}$"
+_YMD = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}.*)?\z"
+_MDY = r"^\d{2}/\d{2}/\d{4}\z"
 
 
 def parse_upload_date(text: Column, strict: bool = False) -> Column:
     """Text -> date under the accepted forms; null (or an error) otherwise."""
-    day_part = F.when(text.contains("T"), F.substring_index(text, "T", 1)).otherwise(text)
     parsed = F.coalesce(
-        F.when(day_part.rlike(_YMD), F.try_to_date(day_part, "yyyy-MM-dd")),
+        F.when(text.rlike(_YMD), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")),
         F.when(text.rlike(_MDY), F.try_to_date(text, "MM/dd/yyyy")),
     )
     if not strict:
@@ -28,10 +27,12 @@ def parse_upload_date(text: Column, strict: bool = False) -> Column:
         F.raise_error(F.concat(F.lit("unparsable upload date: "), text)))
 
 
-def upload_day(published_at: Column, polled_at: Column) -> Column:
-    """First ten characters of the publish time, else the UTC poll date."""
-    return F.coalesce(F.substring(published_at, 1, 10),
-                      F.date_format(polled_at, "yyyy-MM-dd"))
+def parse_event_time(text: Column) -> Column:
+    """An ISO time as a time stamp; null unless it begins with a full date.
+
+    Without a date, Spark would add that of the day on which the job runs.
+    """
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
 def iso_stamp(ts: Column) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The whole accepted ISO form; checked once per value.
-_ISO = r"^P(?:\d+D)?(?:T(?=\d)(?:\d+H)?(?:\d+M)?(?:\d+S)?)?$"
-_DIGITS = r"^\d+$"
+_ISO = r"^P(?:\d+D)?(?:T(?=\d)(?:\d+H)?(?:\d+M)?(?:\d+S)?)?\z"
+_DIGITS = r"^\d+\z"
 # Once the form is known, each part is found by its unit letter.
 _PARTS = ((r"(\d+)D", 86400), (r"(\d+)H", 3600), (r"(\d+)M", 60), (r"(\d+)S", 1))
 

@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 def parse_message(text: Column) -> Column:
     """The JSON document as a variant; null when the text is not JSON.
 
+    The parser stops after the first value, so the text is read as the
+    first of two array elements: anything else in it moves or hides the
+    second.  An object that repeats a key is not accepted either.
+
     Field lookups on a document that is not an object (an array, a bare
     string) find nothing, so such a message decodes to all-null fields.
     """
-    return F.try_parse_json(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == "#end") & F.variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(framed, "$[0]", "variant"))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

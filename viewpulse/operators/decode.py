@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse import schemas
-from viewpulse.functions.dates import parse_upload_date
+from viewpulse.functions.dates import parse_event_time, parse_upload_date
 from viewpulse.functions.durations import duration_seconds
 from viewpulse.functions.json_fields import (
     field_value, is_json_object, json_kind, json_long, json_text, parse_message,
@@ -92,7 +92,7 @@ def decode_messages(topic: DataFrame, keep: tuple[str, ...] = ("partition", "off
     typed = fields.select(*keep, *[c.alias(n) for n, c in typed_columns().items()])
     typed = typed.withColumns({
         "upload_date": parse_upload_date(F.col("upload_date_text")),
-        "event_time": F.try_to_timestamp(F.col("extraction_date")),
+        "event_time": parse_event_time(F.col("extraction_date")),
     })
     ordered = [*keep, *OBSERVATION_COLUMNS]
     if processing_time:
@@ -123,7 +123,7 @@ def classify_messages(topic: DataFrame, keep: tuple[str, ...] = ("partition", "o
         cols[f"{name}_ok"] = F.schema_of_variant(F.col(_field(name))) == "BIGINT"
     cols["duration_ok"] = typed["duration"].isNotNull()
     cols["upload_date_ok"] = parse_upload_date(typed["upload_date_text"]).isNotNull()
-    cols["extraction_date_ok"] = F.try_to_timestamp(typed["extraction_date"]).isNotNull()
+    cols["extraction_date_ok"] = parse_event_time(typed["extraction_date"]).isNotNull()
     counters = {n: F.coalesce(typed[n], F.lit(0).cast("bigint")) for n in schemas.COUNTER_FIELDS}
     cols["score_ok"] = engagement_score(counters["view_count"], counters["like_count"],
                                         counters["comment_count"],

@@ -71,7 +71,8 @@ def write_compacted(history: DataFrame, target: VersionedTable) -> str:
     typed = without_replays(history).withColumn(
         "upload_date", parse_upload_date(F.col("upload_date")))
     typed = typed.withColumn("upload_month", F.trunc("upload_date", "month"))
-    return target.write(typed.select(*COMPACTED_COLUMNS), partition_by=("upload_month",))
+    # As many tasks for each month as its data needs, and so as many files.
+    return target.write(typed.select(*COMPACTED_COLUMNS).hint("rebalance", "upload_month"), partition_by=("upload_month",))
 
 
 def upload_date_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse import schemas
+from viewpulse.operators.decode import decode_messages
 from viewpulse.plans.warehouse import FIRST_LOAD_COLUMNS, facts_with_natural_keys, load_warehouse, streamed_history
 from viewpulse.session import scratch_path, use_utc
 from viewpulse.sources.tables import read_table, table_path
@@ -60,10 +61,10 @@ def leaderboard_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaderboard_processing_time(spark: SparkSession, root: str) -> DataFrame:
-    """The live default: windows follow the arrival (processing) clock."""
+    """The live default: windows follow the arrival clock, the broker's append time."""
     work = scratch_path(spark, "leaderboard_processing_time")
     board = board_table(spark, f"{work}/leaderboard")
-    start_leaderboard(scored_stream(_records(spark, root)), board,
+    start_leaderboard(decode_messages(_records(spark, root), keep=("timestamp",)), board,
                       f"{work}/checkpoints/leaderboard", time_col="timestamp").awaitTermination()
     return current_board(board)
 

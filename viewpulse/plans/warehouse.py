@@ -21,7 +21,7 @@ from viewpulse.functions.dates import parse_upload_date
 from viewpulse.plans.topic import sql_upload_date
 from viewpulse.operators.keys import absent_rows, earliest_per_key, next_key, with_sequence_keys
 from viewpulse.session import scratch_path, use_utc
-from viewpulse.sources.tables import read_table, table_path
+from viewpulse.sources.tables import read_if_present, read_table, table_path
 from viewpulse.sources.warehouse import Warehouse
 
 SNAPSHOT_VALUES = ["view_count", "like_count", "comment_count", "engagement_score"]
@@ -131,11 +131,15 @@ def load_facts(wh: Warehouse, obs: Observations) -> DataFrame:
 
 
 def load_warehouse(wh: Warehouse, obs: Observations, strict: bool = False) -> dict[str, DataFrame]:
-    """Dimensions first, then facts; returns the rows each table gained."""
+    """Dimensions first, then facts; returns the rows each table gained.
+
+    Dates come before all else, so a strict load that fails on one leaves
+    nothing behind.
+    """
     wh.create()
     added = {
-        "dim_video": load_dim_video(wh, obs),
         "dim_date": load_dim_date(wh, obs, strict),
+        "dim_video": load_dim_video(wh, obs),
         "dim_platform": load_dim_platform(wh, obs),
     }
     added["fact_engagement"] = load_facts(wh, obs)
@@ -159,12 +163,8 @@ def _stored(spark: SparkSession, root: str) -> Observations:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Stored history, or an empty table when ``path`` does not exist yet."""
-    try:
-        df = spark.read.schema(schemas.HISTORY_ROWS).parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return spark.createDataFrame([], schemas.HISTORY_ROWS)
+    found = read_if_present(spark, path, schemas.HISTORY_ROWS)
+    return spark.createDataFrame([], schemas.HISTORY_ROWS) if found is None else found
 
 
 def dim_video_load(spark: SparkSession, root: str) -> DataFrame:
@@ -243,9 +243,9 @@ def warehouse_daily_loads(spark: SparkSession, root: str) -> DataFrame:
     days = [r[0] for r in history.select(F.to_date("timestamp").alias("d")).distinct()
             .orderBy("d").collect()]
     for d in days:
-        start = dt.datetime.combine(d, dt.time())
-        day = (F.col("timestamp") >= F.lit(start)) & (
-            F.col("timestamp") < F.lit(start + dt.timedelta(days=1)))
+        # As text, the bounds are in the session's zone (UTC), whatever the driver's is.
+        start, end = (F.lit(str(day)).cast("timestamp") for day in (d, d + dt.timedelta(days=1)))
+        day = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
         load_warehouse(wh, stored_history(history.where(day)))
     return facts_with_natural_keys(wh).select(*DAILY_COLUMNS)
 

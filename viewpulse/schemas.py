@@ -36,25 +36,6 @@ TOPIC_RECORDS = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-# One landed chart response, as far as any job reads it.
-API_RESPONSE = T.StructType([
-    T.StructField("items", T.ArrayType(T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("snippet", T.StructType([
-            T.StructField("title", T.StringType()),
-            T.StructField("publishedAt", T.StringType()),
-        ])),
-        T.StructField("statistics", T.StructType([
-            T.StructField("viewCount", T.StringType()),
-            T.StructField("likeCount", T.StringType()),
-            T.StructField("commentCount", T.StringType()),
-        ])),
-        T.StructField("contentDetails", T.StructType([
-            T.StructField("duration", T.StringType()),
-        ])),
-    ]))),
-])
-
 # A normalized observation message as the producer writes it.
 MESSAGE = T.StructType([
     T.StructField("id", T.StringType()),

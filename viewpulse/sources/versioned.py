@@ -8,8 +8,8 @@ Nothing is deleted: old versions stay until an operator removes them.
 This assumes one writer per table at a time.
 
 Layout under the table root: ``versions/<version>/`` holds the data and
-``commits/`` the log.  Version names start with the UTC write time, so
-they sort in write order.
+``commits/`` the log.  Versions are numbered from the last commit on, so
+their order doesn't depend on any clock.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewpulse.sources.tables import read_if_present
+
 _COMMIT = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -41,7 +43,9 @@ class VersionedTable:
     def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the new current version; returns the version name."""
         now = dt.datetime.now(dt.timezone.utc)
-        version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        last = self._last_commit()
+        number = int(last["version"].split("-")[0]) + 1 if last else 1
+        version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/versions/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -51,14 +55,14 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self._commits)
         return version
 
+    def _last_commit(self) -> Row | None:
+        log = read_if_present(self.spark, self._commits, _COMMIT)
+        return None if log is None else log.orderBy(F.desc("version")).first()
+
     def current_path(self) -> str | None:
         """Folder of the newest committed version, or None before the first."""
-        try:
-            log = self.spark.read.schema(_COMMIT).parquet(self._commits)
-        except Exception:
-            return None
-        newest = log.agg(F.max_by("path", "version").alias("path")).first()
-        return newest["path"] if newest else None
+        last = self._last_commit()
+        return last["path"] if last else None
 
     def read(self) -> DataFrame | None:
         path = self.current_path()

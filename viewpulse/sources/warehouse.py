@@ -13,24 +13,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse import schemas
-from viewpulse.sources.tables import table_path
+from viewpulse.sources.tables import read_if_present, table_path
 
 WAREHOUSE_SCHEMAS = {name: schemas.TABLES[name] for name in schemas.WAREHOUSE_TABLES}
 
 
-def _read_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema  # resolve the path now
-        return df
-    except AnalysisException:
-        return None
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -43,15 +33,15 @@ class Warehouse:
     def create(self) -> None:
         """Create the four tables with their declared schemas if missing."""
         for name, schema in WAREHOUSE_SCHEMAS.items():
-            if _read_or_none(self.spark, schema, f"{self._loads(name)}/*") is None:
+            if read_if_present(self.spark, f"{self._loads(name)}/*", schema) is None:
                 empty = self.spark.createDataFrame([], schema)
                 empty.write.mode("errorifexists").parquet(f"{self._loads(name)}/created")
 
     def read(self, name: str) -> DataFrame:
         schema = WAREHOUSE_SCHEMAS[name]
-        parts = [_read_or_none(self.spark, schema, f"{self._loads(name)}/*")]
+        parts = [read_if_present(self.spark, f"{self._loads(name)}/*", schema)]
         if self.base is not None:
-            parts.append(_read_or_none(self.spark, schema, table_path(self.base, name)))
+            parts.append(read_if_present(self.spark, table_path(self.base, name), schema))
         found = [p for p in parts if p is not None]
         if not found:
             return self.spark.createDataFrame([], schema)

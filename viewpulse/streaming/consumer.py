@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from viewpulse.operators.peaks import WATERMARK_DELAY
 from viewpulse.streaming.history import history_as_stream, start_history
@@ -49,9 +50,20 @@ def run_consumer(spark: SparkSession, records: DataFrame, paths: ConsumerPaths,
     leaderboard = start_leaderboard(history_as_stream(spark, paths.history), board,
                                     f"{paths.checkpoints}/leaderboard", watermark=watermark,
                                     available_now=False)
+    wait_for_either(history, leaderboard)
+
+
+def wait_for_either(*queries: StreamingQuery, seconds: int = 2) -> None:
+    """Wait until one of ``queries`` ends, stop the others, and raise its error if it had one.
+
+    Other streams of the session may come and go meanwhile.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(seconds)
     finally:
-        for query in (history, leaderboard):
+        for query in queries:
             if query.isActive:
                 query.stop()
+    for query in queries:
+        query.awaitTermination()

@@ -44,8 +44,9 @@ def start_leaderboard(observations: DataFrame, table: VersionedTable, checkpoint
                       name: str | None = None) -> StreamingQuery:
     """Run window peaks of a scored stream into the versioned board ``table``.
 
-    ``publish``, if given, also receives each non-empty batch of peaks
-    (for example ``sorted_set.publisher``).
+    ``publish``, if given, also receives the board's rows of the titles that
+    a batch touched (for example ``sorted_set.publisher``), so a late change
+    to an old window never replaces a newer score.
     """
     peaks = streaming_window_peaks(observations, time_col, size, watermark)
 
@@ -56,7 +57,8 @@ def start_leaderboard(observations: DataFrame, table: VersionedTable, checkpoint
                 return
             merge_peaks(table, batch)
             if publish is not None:
-                publish(batch, epoch_id)
+                touched = batch.select("title").distinct()
+                publish(current_board(table).join(touched, "title", "left_semi"), epoch_id)
         finally:
             batch.unpersist()
 

@@ -11,7 +11,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,42 +28,57 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel:
-    """Word and n-gram log frequencies per language."""
+    """Word and n-gram log frequencies: one row of ``scores`` each, one column per language.
+
+    Row 0 is all zeros, for words of which nothing is known.
+    """
 
     def __init__(self, counts: dict[str, dict[str, int]]):
         self.languages = sorted(counts)
-        self.words = self._logs({lang: Counter(words) for lang, words in counts.items()})
-        self.grams = {}
+        self.scores = np.zeros((1, len(self.languages)), np.float32)
+        self.words = self._learn([counts[lang] for lang in self.languages])
+        self.grams: dict[str, int] = {}
         for n in range(1, LONGEST + 1):
-            tables = {}
-            for lang, words in counts.items():
-                grams = tables[lang] = Counter()
-                for word, count in words.items():
+            tables = []
+            for lang in self.languages:
+                grams = Counter()
+                for word, count in counts[lang].items():
                     for gram in self._split(word, n):
                         grams[gram] += count
-            self.grams[n] = self._logs(tables)
-
-    def _logs(self, tables: dict[str, Counter]) -> dict[str, np.ndarray]:
-        """Add-one log frequencies of everything seen in any language."""
-        seen = set().union(*tables.values())
-        totals = [sum(tables[lang].values()) + len(seen) + 1 for lang in self.languages]
-        return {x: np.array([math.log((tables[lang][x] + 1) / total) for lang, total in zip(self.languages, totals)],
-                            np.float32) for x in seen}
+                tables.append(grams)
+            self.grams |= self._learn(tables)
+
+    def _learn(self, tables: list[dict[str, int]]) -> dict[str, int]:
+        """Append add-one log frequencies of everything in any table; the row of each."""
+        seen = sorted(set().union(*tables))
+        found = np.array([[table.get(x, 0) for x in seen] for table in tables], np.float64).reshape(len(tables), len(seen))
+        totals = found.sum(axis=1, keepdims=True) + len(seen) + 1
+        first = len(self.scores)
+        self.scores = np.concatenate([self.scores, np.log((found + 1) / totals).T.astype(np.float32)])
+        return {x: first + i for i, x in enumerate(seen)}
 
     @staticmethod
     def _split(word: str, n: int) -> list[str]:
         padded = f"^{word}$" if n > 1 else word
         return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
-    def score(self, word: str) -> np.ndarray:
-        """Log score of ``word`` in each language."""
+    def _rows(self, word: str) -> list[int]:
+        """The row of a known word, else those of its longest known n-grams."""
         if word in self.words:
-            return self.words[word]
+            return [self.words[word]]
         for n in range(LONGEST, 0, -1):
-            known = [self.grams[n][gram] for gram in self._split(word, n) if gram in self.grams[n]]
+            known = [self.grams[gram] for gram in self._split(word, n) if gram in self.grams]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return known
+        return [0]
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """A row for each of ``words``: its log score in each language."""
+        rows = [self._rows(word) for word in words]
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        starts = np.cumsum(sizes) - sizes
+        flat = np.fromiter(chain.from_iterable(rows), np.int64, int(sizes.sum()))
+        return np.add.reduceat(self.scores[flat], starts, axis=0) / sizes[:, None].astype(np.float32)
 
 
 def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -91,21 +106,31 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return LanguageModel(counts)
 
 
-class _WordRows(dict):
-    """Maps each word met to a row of scores; its size is bounded."""
+class _SeenWords(dict):
+    """Numbers the words met and keeps their scores; its size is bounded."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
-        self.rows = np.zeros((1024, len(model.languages)), np.float32)
+        self.scores = np.zeros((1024, len(model.languages)), np.float32)
+        self.unscored: list[str] = []
 
     def __missing__(self, word: str) -> int:
+        self.unscored.append(word)
         n = self[word] = len(self)
-        if n == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[n] = self.model.score(word)
         return n
 
+    def total(self, words: list[str]) -> np.ndarray:
+        """The summed log score of ``words`` in each language."""
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.unscored:
+            first = len(self) - len(self.unscored)
+            if len(self) > len(self.scores):
+                self.scores = np.concatenate([self.scores, np.zeros((len(self), len(self.scores[0])), np.float32)])
+            self.scores[first:len(self)] = self.model.score(self.unscored)
+            self.unscored.clear()
+        return self.scores[numbers].sum(axis=0, dtype=np.float64)
+
     def trim(self) -> None:
         if len(self) > MAX_KNOWN:
             first = dict(islice(self.items(), MAX_KNOWN // 2))
@@ -127,7 +152,7 @@ def add_languages(docs: DataFrame, model: LanguageModel, text_column: str = "tex
     columns = docs.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordRows(shared.value)
+        known = _SeenWords(shared.value)
         languages = shared.value.languages
         for batch in slices(batches):
             known.trim()
@@ -138,8 +163,7 @@ def add_languages(docs: DataFrame, model: LanguageModel, text_column: str = "tex
                     found.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                total = known.rows[rows].sum(axis=0, dtype=np.float64)
+                total = known.total(words)
                 best = int(total.argmax())
                 found.append(languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))

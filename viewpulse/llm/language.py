@@ -95,7 +95,8 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(
         F.col("n") <= docs_per_language).select("doc_id").distinct()
-    words = labelled.join(chosen, "doc_id", "left_semi").select(
+    # At most docs_per_language ids a language, so fewer than the words collected below.
+    words = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = words.groupBy("lang", "word").count().withColumn("n", F.row_number().over(frequent)).where(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,24 @@ def streamed_history(history: DataFrame) -> Observations:
     return Observations(rows, order)
 
 
+def condensed(obs: Observations, strict: bool = False) -> Observations:
+    """One row per (id, upload date, platform), nulls included: the earliest.
+
+    This is the only pass over history that a load makes; every warehouse
+    table follows from it, since the earliest row of an id is also the
+    earliest of its group here.  With ``strict`` a date text that does not
+    parse fails the pass, before anything is stored.
+    """
+    rows = obs.rows
+    if strict:
+        rows = rows.withColumn("upload_date", F.coalesce(
+            "upload_date", parse_upload_date(F.col("upload_text"), strict=True)))
+    order = {f"order_{i}": column for i, column in enumerate(obs.order)}
+    firsts = earliest_per_key(rows.withColumns(order), ["id", "upload_date", "platform"], [],
+                              [*order, *SNAPSHOT_VALUES, "title", "country", "duration"])
+    return Observations(firsts.checkpoint(), [F.col(name) for name in order])
+
+
 def load_dim_video(wh: Warehouse, obs: Observations) -> DataFrame:
     """New videos: the earliest row per id supplies title, country, duration."""
     existing = wh.read("dim_video")
@@ -73,15 +92,11 @@ def load_dim_video(wh: Warehouse, obs: Observations) -> DataFrame:
     return wh.append("dim_video", new)
 
 
-def load_dim_date(wh: Warehouse, obs: Observations, strict: bool = False) -> DataFrame:
+def load_dim_date(wh: Warehouse, obs: Observations) -> DataFrame:
     """New observed upload dates with day, month and year (no calendar fill)."""
     existing = wh.read("dim_date")
-    dates = obs.rows.select("upload_date")
-    if strict:
-        dates = obs.rows.select(F.coalesce(
-            "upload_date", parse_upload_date(F.col("upload_text"), strict=True)).alias("upload_date"))
-    candidates = dates.where(F.col("upload_date").isNotNull()).distinct().withColumnRenamed(
-        "upload_date", "date")
+    candidates = obs.rows.select(F.col("upload_date").alias("date")).where(
+        F.col("date").isNotNull()).distinct()
     new = with_sequence_keys(absent_rows(candidates, existing, ["date"]), ["date"],
                              next_key(existing, "date_key"), "date_key")
     new = new.withColumns({"day": F.dayofmonth("date"), "month": F.month("date"),
@@ -133,12 +148,13 @@ def load_facts(wh: Warehouse, obs: Observations) -> DataFrame:
 def load_warehouse(wh: Warehouse, obs: Observations, strict: bool = False) -> dict[str, DataFrame]:
     """Dimensions first, then facts; returns the rows each table gained.
 
-    Dates come before all else, so a strict load that fails on one leaves
-    nothing behind.
+    History is read and parsed once; a strict load that meets a bad date
+    fails there and leaves nothing behind.
     """
     wh.create()
+    obs = condensed(obs, strict)
     added = {
-        "dim_date": load_dim_date(wh, obs, strict),
+        "dim_date": load_dim_date(wh, obs),
         "dim_video": load_dim_video(wh, obs),
         "dim_platform": load_dim_platform(wh, obs),
     }
@@ -147,9 +163,12 @@ def load_warehouse(wh: Warehouse, obs: Observations, strict: bool = False) -> di
 
 
 def _with_is_new(wh: Warehouse, name: str, added: DataFrame, key: str) -> DataFrame:
-    new_keys = added.select(key).withColumn("is_new", F.lit(True))
-    return (wh.read(name).join(new_keys, key, "left")
-            .withColumn("is_new", F.coalesce("is_new", F.lit(False))))
+    return wh.read(name).withColumn("is_new", _numbered_since(added, key))
+
+
+def _numbered_since(added: DataFrame, key: str) -> Column:
+    """Whether a row came with ``added`` or later; new keys continue from the largest."""
+    return F.coalesce(F.col(key) >= added.agg(F.min(key)).scalar(), F.lit(False))
 
 
 def _existing_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
@@ -202,6 +221,31 @@ def warehouse_job(spark: SparkSession, root: str) -> DataFrame:
         *schemas.FACT_ENGAGEMENT.fieldNames(), "is_new")
 
 
+def warehouse_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Load the same history twice; every warehouse row and which load added it.
+
+    ``added_by`` is 0 for rows stored before, 1 or 2 for the first or second
+    load.  A load only inserts what is absent, so the second adds nothing.
+    """
+    wh = _existing_warehouse(spark, root, "warehouse_rerun")
+    first, second = (load_warehouse(wh, _stored(spark, root)) for _ in range(2))
+    triple = F.concat_ws(",", *FACT_KEYS)
+    tables = {
+        "dim_video": ("video_key", F.col("id")),
+        "dim_date": ("date_key", F.col("date").cast("string")),
+        "dim_platform": ("platform_key", F.col("platform")),
+        "fact_engagement": ("fact_key", triple),
+    }
+    parts = []
+    for name, (key, natural) in tables.items():
+        added_by = F.when(_numbered_since(second[name], key), 2).when(
+            _numbered_since(first[name], key), 1).otherwise(0)
+        parts.append(wh.read(name).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("row_key"),
+            natural.alias("natural_key"), added_by.alias("added_by")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def facts_with_natural_keys(wh: Warehouse) -> DataFrame:
     """Every fact with its video id, upload date and platform text."""
     facts = wh.read("fact_engagement")

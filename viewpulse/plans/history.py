@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,28 +111,28 @@ def trailing_days_rows(spark: SparkSession, root: str, days: int = 7) -> DataFra
     return rows.select(*ROW_COLUMNS, F.col("parsed_date").alias("upload_date"))
 
 
-def most_viewed_by_period(spark: SparkSession, root: str) -> DataFrame:
-    """The most viewed observation of the latest day, week and month.
+def period_winners(dated: DataFrame, ties: list[Column], keep: list[str]) -> DataFrame:
+    """The most viewed row of the latest day, week and month: ``period, keep...``.
 
-    Periods are anchored on the newest upload date and inclusive.  Ties go
-    to the earliest (timestamp, seq).  One pass: a conditional maximum per
-    period over a struct led by the ordering, so only three partial
+    Periods are anchored on the newest ``parsed_date`` and inclusive; among
+    equal views the largest ``ties`` win.  One pass: a conditional maximum
+    per period over a struct led by the ordering, so only three partial
     results per task cross the shuffle whatever the skew.
     """
-    dated = _dated_rows(spark, root)
     newest = newest_date(dated)
-    best = F.struct(
-        F.col("view_count").alias("_v"), (-F.unix_micros("timestamp")).alias("_t"),
-        (-F.col("seq")).alias("_s"),
-        "seq", "id", "title", "view_count", F.col("parsed_date").alias("upload_date"))
+    best = F.struct(F.col("view_count").alias("_v"), *[tie.alias(f"_t{n}") for n, tie in enumerate(ties)],
+                    F.struct(*keep).alias("row"))
     aggs = [F.max(F.when(F.col("parsed_date") >= F.date_sub(newest, days), best)).alias(name)
             for name, days in PERIODS]
-    winners = dated.agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), F.col(name).alias("w"))
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), F.col(f"{name}.row").alias("row"))
                                for name, _ in PERIODS]))
-    exploded = winners.select(rows.alias("_p")).where(F.col("_p.w").isNotNull())
-    return exploded.select(F.col("_p.period").alias("period"), "_p.w.seq", "_p.w.id",
-                           "_p.w.title", "_p.w.view_count", "_p.w.upload_date")
+    return dated.agg(*aggs).select(rows.alias("_p")).where(F.col("_p.row").isNotNull()).select("_p.period", "_p.row.*")
+
+
+def most_viewed_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The period winners of stored history; ties go to the earliest (timestamp, seq)."""
+    return period_winners(_dated_rows(spark, root), [-F.unix_micros("timestamp"), -F.col("seq")],
+                          ["seq", "id", "title", "view_count", "parsed_date"]).withColumnRenamed("parsed_date", "upload_date")
 
 
 def headline_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -142,47 +142,39 @@ def headline_labels(spark: SparkSession, root: str) -> DataFrame:
                           views_label(F.col("view_count")).alias("views_label"))
 
 
-def explore(history: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
-            platforms: list[str | None] | None = None) -> DataFrame:
+def explore(dated: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+            platforms: list[str | None] | None = None, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """The explorer: filter by inclusive date range and platforms, sort by views.
 
-    The date filter applies only when both ends are given (it drops rows
-    without a date).  An empty or missing platform list keeps every row; a
-    listed ``None`` keeps rows without a platform.  No limit, no de-dup.
+    ``dated`` is history with its ``parsed_date``; rows without one are left
+    out, and a missing end of the range is open.  An empty or missing
+    platform list keeps every row; a listed ``None`` keeps rows without a
+    platform.  Equal views are sorted by ``order``.  No limit, no de-dup.
     """
-    dated = with_parsed_date(history)
-    if start is not None and end is not None:
-        dated = dated.where(F.col("parsed_date").between(F.lit(start), F.lit(end)))
+    dated = dated.where(F.col("parsed_date").isNotNull())
+    if start is not None:
+        dated = dated.where(F.col("parsed_date") >= F.lit(start))
+    if end is not None:
+        dated = dated.where(F.col("parsed_date") <= F.lit(end))
     if platforms:
         named = [p for p in platforms if p is not None]
         keep = F.col("platform").isin(named) if named else F.lit(False)
         if any(p is None for p in platforms):
             keep = keep | F.col("platform").isNull()
         dated = dated.where(keep)
-    ordered = dated.orderBy(F.col("view_count").desc(), F.col("seq").asc())
-    return ordered.select(F.col("parsed_date").alias("upload_date"), "title", "platform",
-                          F.col("view_count").alias("views"), F.col("like_count").alias("likes"),
-                          F.col("comment_count").alias("comments"))
+    return dated.orderBy(F.col("view_count").desc(), *order).select(
+        F.col("parsed_date").alias("upload_date"), "title", "platform", F.col("view_count").alias("views"),
+        F.col("like_count").alias("likes"), F.col("comment_count").alias("comments"))
 
 
 def explore_history(spark: SparkSession, root: str) -> DataFrame:
-    """The explorer with its defaults: the full date range and every platform.
-
-    The default range runs from the oldest to the newest parsed date, so
-    it keeps every dated row; every platform value is listed, so the
-    platform filter keeps all of them.
-    """
-    dated = _dated_rows(spark, root)
-    rows = dated.where(F.col("parsed_date").isNotNull())
-    ordered = rows.orderBy(F.col("view_count").desc(), F.col("seq").asc())
-    return ordered.select(F.col("parsed_date").alias("upload_date"), "title", "platform",
-                          F.col("view_count").alias("views"), F.col("like_count").alias("likes"),
-                          F.col("comment_count").alias("comments"))
+    """The explorer with its defaults: every date and every platform."""
+    return explore(_dated_rows(spark, root))
 
 
 def explore_history_filtered(spark: SparkSession, root: str) -> DataFrame:
     """The explorer for February 2026 on 'clips' and on rows without a platform."""
-    return explore(_history(spark, root), dt.date(2026, 2, 1), dt.date(2026, 2, 28),
+    return explore(_dated_rows(spark, root), dt.date(2026, 2, 1), dt.date(2026, 2, 28),
                    ["clips", None])
 
 

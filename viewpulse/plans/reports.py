@@ -26,13 +26,16 @@ def engagement_by_title(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "dim_video"))
 
 
-def top_videos(spark: SparkSession, root: str) -> DataFrame:
-    """The ten titles with the highest total fact score (ties: title ascending)."""
-    totals = engagement_by_title(spark, root)
+def top_titles(totals: DataFrame) -> DataFrame:
+    """The ten titles with the highest total (ties: title ascending; null totals last)."""
     order = [F.col("total_engagement").desc(), F.col("title").asc_nulls_last()]
-    top = totals.orderBy(*order).limit(TOP_K)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return top.select(rank.alias("rank"), "title", "total_engagement")
+    return totals.orderBy(*order).limit(TOP_K).select(rank.alias("rank"), "title", "total_engagement")
+
+
+def top_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The ten titles with the highest total fact score."""
+    return top_titles(engagement_by_title(spark, root))
 
 
 def average_engagement(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,27 @@ def late_drop_peaks(spark: SparkSession, records: DataFrame, work: str) -> DataF
     return latest.select("window_start", "window_end", "id", "title", "score")
 
 
+def arrivals_by_day(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
+    """Stored ``records`` as a stream whose micro-batches are the days of arrival.
+
+    The records are written once by day, then each day becomes the same
+    number of files, which is what one trigger takes.
+    """
+    files = spark.sparkContext.defaultParallelism
+    records.withColumn("day", F.to_date("timestamp")).hint("rebalance", "day").write.partitionBy("day").parquet(f"{work}/by-day")
+    stored = spark.read.schema(records.schema.add("day", "date")).parquet(f"{work}/by-day")
+    for n, row in enumerate(stored.select("day").distinct().orderBy("day").collect()):
+        stored.where(F.col("day") == F.lit(row["day"])).drop("day").repartition(files).write.parquet(f"{work}/topic/{n:06d}")
+    return read_topic_stream(spark, f"{work}/topic/*", max_files_per_trigger=files)
+
+
+def late_drop_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Window peaks of the topic replayed day by day; rows later than the watermark are dropped."""
+    use_utc(spark)
+    work = scratch_path(spark, "late_drop_stream")
+    return late_drop_peaks(spark, arrivals_by_day(spark, read_table(spark, root, "topic_records"), work), f"{work}/out")
+
+
 def topic_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """History built from the topic stream, then loaded into an empty star schema."""
     work = scratch_path(spark, "topic_to_warehouse")

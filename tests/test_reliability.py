@@ -16,6 +16,7 @@ from viewpulse.plans import reports, warehouse
 from viewpulse.sources.tables import read_if_present
 from viewpulse.sources.versioned import VersionedTable
 from viewpulse.sources.warehouse import Warehouse
+from viewpulse.streaming import leaderboard
 from viewpulse.streaming.consumer import wait_for_either
 
 
@@ -59,6 +60,21 @@ def test_versions_follow_the_last_commit(spark, tmp_path):
     assert names == sorted(names) and table.read().count() == 11
 
 
+def test_board_stores_changes_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(leaderboard, "COMPACT_EVERY", 3)
+    table = leaderboard.board_table(spark, str(tmp_path))
+    minute = [dt.datetime(2026, 3, 1, 12, n) for n in range(5)]
+    batches = [[("a", minute[1], 5), ("b", minute[1], 9)], [("a", minute[2], 3)], [("a", minute[1], 7), (None, minute[4], 1)],
+               [("c", minute[0], None), ("b", minute[1], 8)], [("b", minute[1], 8)]]
+    folders = []
+    for batch in batches:
+        leaderboard.merge_peaks(table, spark.createDataFrame(batch, schemas.RANKING_BOARD))
+        folders.append(len(table.current_paths()))
+    assert folders == [1, 2, 1, 2, 3]
+    found = sorted(tuple(r) for r in leaderboard.current_board(table).select("title", "window_start", "score").collect())
+    assert found == [("a", minute[2], 3), ("b", minute[1], 9)]
+
+
 def test_either_stream_ends_the_pair_and_others_do_not(spark, tmp_path):
     def start(name, failing=False):
         rows = spark.readStream.format("rate").load()

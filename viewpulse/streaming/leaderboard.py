@@ -1,10 +1,12 @@
 """The live leaderboard: window peaks merged into a versioned board.
 
 Peaks come from a streaming aggregation in update mode, so each micro-batch
-carries only the windows it changed.  ``foreachBatch`` merges them into the
-board and writes the result as a new version; readers only ever see
-complete versions.  The merge keeps the latest window per title (the higher
-score on equal windows), so replaying a batch changes nothing.
+carries only the windows it changed.  ``foreachBatch`` appends the changed
+titles to the board as one commit, and rewrites the whole board only once in
+``COMPACT_EVERY`` batches; readers merge the last whole board with the
+changes since and never see half a batch.  The merge keeps the latest window
+per title (the higher score on equal windows), so replaying a batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -19,22 +21,29 @@ from viewpulse import schemas
 from viewpulse.operators.peaks import WATERMARK_DELAY, WINDOW, latest_per_title, streaming_window_peaks
 from viewpulse.sources.versioned import VersionedTable
 
+# Batches between two complete versions of the board.
+COMPACT_EVERY = 60
+
 
 def board_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, schemas.RANKING_BOARD)
 
 
 def current_board(table: VersionedTable) -> DataFrame:
+    """One row per title: its latest peak."""
     board = table.read()
     if board is None:
         return table.spark.createDataFrame([], schemas.RANKING_BOARD)
-    return board
+    return latest_per_title(board)
 
 
 def merge_peaks(table: VersionedTable, peaks: DataFrame) -> None:
-    """Merge a batch of changed window peaks into the board (a new version)."""
-    merged = latest_per_title(peaks, previous=current_board(table))
-    table.write(merged.select(*schemas.RANKING_BOARD.fieldNames()))
+    """Merge a batch of changed window peaks into the board."""
+    columns = schemas.RANKING_BOARD.fieldNames()
+    if table.pending_changes() + 1 < COMPACT_EVERY:
+        table.write(latest_per_title(peaks).select(*columns), changes_only=True)
+    else:
+        table.write(latest_per_title(peaks, previous=current_board(table)).select(*columns))
 
 
 def start_leaderboard(observations: DataFrame, table: VersionedTable, checkpoint: str,

@@ -93,7 +93,12 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     labelled = docs.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(
+    # Hashes are spread evenly, so twice the share that is needed holds the smallest ones: few ids are ranked.
+    sizes = labelled.groupBy(F.col("lang").alias("counted")).agg(F.count(F.lit(1)).alias("total"))
+    share = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    near = labelled.select("doc_id", "lang").join(F.broadcast(sizes), F.col("lang") == F.col("counted")).where(
+        share * F.col("total") <= 2 * docs_per_language + 100)
+    chosen = near.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(
         F.col("n") <= docs_per_language).select("doc_id").distinct()
     # At most docs_per_language ids a language, so fewer than the words collected below.
     words = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select(

@@ -49,6 +49,19 @@ def test_held_out_texts_are_more_likely_than_by_single_words(spark, monkeypatch)
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
+def test_every_word_is_a_context_of_its_own(spark):
+    # All words end alike; each is followed by one of its own, and all are equally frequent.
+    words = [f"w{i}xx" for i in range(200)]
+    texts = {i: " ".join(f"{words[(i + 7 * k) % 200]} {words[(i + 7 * k) % 200][:-2]}yy" for k in range(20)) for i in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = pitman_yor.score_texts(docs, F.col("doc_id") % 10 != 0).where("held_out").collect()
+    swapped = {i: " ".join(f"{words[(i + 7 * k) % 200]} {words[(i + 7 * k + 1) % 200][:-2]}yy" for k in range(20)) for i in range(0, 400, 10)}
+    wrong = pitman_yor.score_texts(
+        docs.where("doc_id % 10 != 0").union(spark.createDataFrame(list(swapped.items()), docs.schema)),
+        F.col("doc_id") % 10 != 0).where("held_out").collect()
+    assert sum(r["score"] for r in rows) > sum(r["score"] for r in wrong) + 20 * len(rows)
+
+
 def test_odd_texts(odd_docs):
     rows = pitman_yor.score_texts(odd_docs, F.col("doc_id") % 2 == 0).collect()
     check_counts(dict(enumerate(ODD_TEXTS)), rows, lambda i: i % 2 == 1)

@@ -1,24 +1,23 @@
 """A hierarchical Pitman-Yor language model over words.
 
-Every token sits in the restaurant of its context; when it opens a table
-there, it also sends a customer to the parent restaurant that all contexts
-share, whose own new tables draw from a uniform base.  A context is the
-ending of the word before, hashed to ``CONTEXTS`` restaurants, so a word's
-seats in all of them fit in one row.  The seating is sampled by Gibbs
-sweeps, and the predictive probabilities are averaged over sweeps.
+Every token sits in the restaurant of the word before it; when it opens a
+table there, it also sends a customer to the parent restaurant that all
+contexts share, whose own new tables draw from a uniform base.  The seating
+is sampled by Gibbs sweeps, and the predictive probabilities are averaged
+over sweeps.
 
 Texts are numbered in blocks: a block's documents hold local word numbers,
-and each of its distinct words asks for its model row once.  Counts are
-thus summed before they are shuffled, and no table of all words is ever in
+and each of its distinct words and word pairs asks for its model row once.
+Counts are thus summed before they are shuffled.  Pairs and words are rows
+that Spark groups and joins by hash, so no table of all words is ever in
 one place.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.common import ASCII_SPACE, slices, stage, text_or_empty
 
-CONTEXTS = 16
 BLOCK_TOKENS = 8_000_000
 SWEEPS, BURN_IN = 4, 1
 STRENGTH = 1.0
@@ -39,14 +37,9 @@ _LOWER = {c: c + 32 for c in range(65, 91)}
 _WORD = re.compile(f"[^{ASCII_SPACE}]+")
 END = ""
 
-# What a word's model row holds for each context it was seen in.  Seats are
-# kept as thousandths of a binary logarithm, which is exact to 1 in 2000.
-SEATS = np.dtype([("context", "u1"), ("seats", "<i2")])
-
-# A row is a document (``word``: its length) or a word (CONTEXTS times its number, plus the context it makes).
+# A row is a document (``word``: its length), a word, or a pair (``before``: the first word's number, ``context``: its hash).
 BLOCK_ROWS = ("block long, doc_id long, learn boolean, tokens binary, word int, hash long, "
-              "contexts array<int>, counts array<int>")
-
+              "before int, context long, count int")
 
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
@@ -66,66 +59,57 @@ class Vocabulary(dict):
         import xxhash
         return np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in self), np.uint64, len(self)).view(np.int64)
 
-    def endings(self) -> np.ndarray:
-        """The context that each word makes for the next; the start of a text follows an end."""
-        return np.fromiter((zlib.crc32(w[-2:].encode()) % CONTEXTS for w in self), np.int32, len(self))
-
-
-def pairs_before(tokens: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """The context of every token; texts follow each other, each closed by word 0."""
-    before = np.empty_like(tokens)
-    before[:1] = 0
-    before[1:] = tokens[:-1]
-    return endings[before]
 
-
-def _lists(keys: np.ndarray, rows: int, values: np.ndarray, kind: type) -> pa.ListArray:
-    """``values`` as one list for each of ``rows``; ``keys`` are sorted row numbers."""
-    ends = np.searchsorted(keys, np.arange(rows + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(kind)))
+def pair_keys(tokens: np.ndarray) -> np.ndarray:
+    """Each token's number with that of the word before it; texts follow each other, each closed by word 0."""
+    keys = tokens.astype(np.int64)
+    keys[1:] |= keys[:-1] << 32
+    return keys
 
 
 def _number(docs: DataFrame) -> DataFrame:
-    """Blocks of numbered documents, with a row for each block's distinct words."""
+    """Blocks of numbered documents, with a row for each block's distinct words and pairs."""
     names = [field.split()[0] for field in BLOCK_ROWS.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.int64(),
-             pa.list_(pa.int32()), pa.list_(pa.int32())]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32()]
 
-    def rows(count: int, **columns) -> pa.RecordBatch:
+    def rows(size: int, **columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [columns[n] if n in columns else pa.nulls(count, k) for n, k in zip(names, kinds)], names)
-
-    def words(block: int, vocabulary: Vocabulary, texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate([np.zeros(0, np.int32), *texts])
-        endings = vocabulary.endings()
-        keys, counts = np.unique(tokens * CONTEXTS + pairs_before(tokens, endings), return_counts=True)
-        size = len(vocabulary)
-        whole = rows(size, block=pa.array(np.full(size, block)), word=pa.array((np.arange(size) * CONTEXTS + endings).astype(np.int32)),
-                     hash=pa.array(vocabulary.hashes()),
-                     contexts=_lists(keys // CONTEXTS, size, keys % CONTEXTS, np.int32),
-                     counts=_lists(keys // CONTEXTS, size, counts, np.int32))
-        for start in range(0, size, 50_000):
-            yield whole.slice(start, 50_000)
+            [columns[n] if n in columns else pa.nulls(size, k) for n, k in zip(names, kinds)], names)
+
+    def asked(block: int, vocabulary: Vocabulary, learned: list[np.ndarray], others: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        hashes, none = vocabulary.hashes(), np.zeros(0, np.int32)
+        for start in range(0, len(hashes), 50_000):
+            part = hashes[start:start + 50_000]
+            yield rows(len(part), block=pa.array(np.full(len(part), block)), hash=pa.array(part),
+                       word=pa.array(np.arange(start, start + len(part), dtype=np.int32)))
+        keys, counts = np.unique(pair_keys(np.concatenate([none, *learned])), return_counts=True)
+        unlearned = np.setdiff1d(pair_keys(np.concatenate([none, *others])), keys)
+        for keys, counts in ((keys, counts), (unlearned, np.zeros(len(unlearned)))):
+            for start in range(0, len(keys), 50_000):
+                part = keys[start:start + 50_000]
+                before, word = (part >> 32).astype(np.int32), part.astype(np.int32)
+                yield rows(len(part), block=pa.array(np.full(len(part), block)), word=pa.array(word), hash=pa.array(hashes[word]),
+                           before=pa.array(before), context=pa.array(hashes[before]),
+                           count=pa.array(counts[start:start + 50_000].astype(np.int32)))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        block, vocabulary, learned, total = TaskContext.get().partitionId() << 32, Vocabulary(), [], 0
+        block, vocabulary, learned, others, total = TaskContext.get().partitionId() << 32, Vocabulary(), [], [], 0
         for batch in slices(batches):
             found, sizes = [], []
             for text, learn in zip(batch["text"].to_pylist(), batch["learn"].to_pylist()):
                 parts = _WORD.findall(text.lower() if text.isascii() else text.translate(_LOWER))
                 tokens = np.fromiter(map(vocabulary.__getitem__, [*parts, END]), np.int32, len(parts) + 1)
                 total += len(tokens)
-                if learn:
-                    learned.append(tokens)
+                (learned if learn else others).append(tokens)
                 found.append(pa.compress(tokens.tobytes(), "zstd", asbytes=True))
                 sizes.append(len(tokens))
             yield rows(len(found), block=pa.array(np.full(len(found), block)), doc_id=batch["doc_id"], learn=batch["learn"],
                        tokens=pa.array(found, pa.binary()), word=pa.array(sizes, pa.int32()))
             if total >= BLOCK_TOKENS:
-                yield from words(block, vocabulary, learned)
-                block, vocabulary, learned, total = block + 1, Vocabulary(), [], 0
-        yield from words(block, vocabulary, learned)
+                yield from asked(block, vocabulary, learned, others)
+                block, vocabulary, learned, others, total = block + 1, Vocabulary(), [], [], 0
+        yield from asked(block, vocabulary, learned, others)
 
     return docs.mapInArrow(number, BLOCK_ROWS)
 
@@ -152,109 +136,115 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
     return tables
 
 
-class Restaurants:
-    """What all words share: customers, and tables after each sweep so far."""
+def _seated(rows: DataFrame, discount: float, sweep: int) -> DataFrame:
+    """``rows`` with the ``tables`` that its ``customers`` take, given ``opening``, the weight of a new one."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+        rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            tables = seat(batch["customers"].to_numpy().astype(float), batch["opening"].to_numpy(), discount, rng)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables.astype(np.int64))], [*batch.schema.names, "tables"])
+
+    kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
+    return rows.mapInArrow(add, f"{kinds}, tables long")
+
 
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, words: int, discount: float):
-        self.customers, self.words, self.discount = customers, words, discount
-        # For each sweep: tables in each context, then the parent's tables.
-        self.tables = [np.append(tables, words)]
+class Shared(NamedTuple):
+    """The parent restaurant after a sweep: its customers and tables, and the sizes it is judged by."""
+    customers: int
+    tables: int
+    words: int
+    discount: float
 
     def base(self) -> float:
         return 1.0 / (self.words + 1)
 
-    def parent(self, customers: np.ndarray | float, tables: np.ndarray | float, sweep: int) -> np.ndarray | float:
-        """The parent restaurant's probability of a word, after ``sweep``."""
-        *contexts, own = self.tables[sweep]
-        return (customers - self.discount * tables + (STRENGTH + self.discount * own) * self.base()) / (STRENGTH + sum(contexts))
-
-    def sweep(self, word: np.ndarray, context: np.ndarray, count: np.ndarray, words: int) -> Iterator[tuple]:
-        """Repeat the sweeps so far and add one: (tables, parent's customers, parent's tables) of each."""
-        rng = np.random.default_rng(int(count.sum()))
-        tables, own = np.ones(len(count)), np.ones(words)
-        above = np.bincount(word, minlength=words).astype(float)
-        for n, shared in enumerate(self.tables):
-            likely = self.parent(above, own, n)
-            tables = seat(count, (STRENGTH + self.discount * shared[context]) * likely[word], self.discount, rng)
-            above = np.bincount(word, tables, words)
-            own = seat(above, np.full(words, (STRENGTH + self.discount * shared[-1]) * self.base()), self.discount, rng)
-            yield tables, above, own
-
-
-def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, context, count) of every context that a word was seen in."""
-    lengths = batch["contexts"].value_lengths().to_numpy(zero_copy_only=False)
-    return (np.repeat(np.arange(batch.num_rows), lengths), batch["contexts"].flatten().to_numpy(),
-            batch["counts"].flatten().to_numpy().astype(float))
-
-
-def _sample(words: DataFrame) -> Restaurants:
-    """Run the sweeps; only totals for each restaurant come back to the driver."""
-    cells = words.select(F.explode(F.arrays_zip("contexts", "counts")).alias("c")).groupBy("c.contexts").agg(
-        F.sum("c.counts").alias("customers"), F.count(F.lit(1)).alias("tables"),
-        F.count_if(F.col("c.counts") == 1).alias("ones"), F.count_if(F.col("c.counts") == 2).alias("twos")).collect()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for row in cells:
-        customers[row["contexts"]], tables[row["contexts"]] = row["customers"], row["tables"]
-    ones, twos = sum(r["ones"] for r in cells), sum(r["twos"] for r in cells)
+    def likely(self, customers: Column | float, tables: Column | float) -> Column | float:
+        """The probability of a word that has so many of the customers and tables."""
+        return (customers - self.discount * tables + (STRENGTH + self.discount * self.tables) * self.base()) / (
+            STRENGTH + self.customers)
+
+
+def _by_word(pairs: DataFrame) -> DataFrame:
+    """``hash, known, inside, above``: a word's count, the tables in its restaurant, and its tables in all restaurants."""
+    none = F.lit(0).cast("long")
+    ends = F.array(F.struct(F.col("context").alias("hash"), none.alias("known"), F.col("tables").alias("inside"), none.alias("above")),
+                   F.struct(F.col("hash"), F.col("customers").alias("known"), none.alias("inside"), F.col("tables").alias("above")))
+    return pairs.select(F.inline(ends)).groupBy("hash").agg(*(F.sum(name).alias(name) for name in ("known", "inside", "above")))
+
+
+def _learn(pairs: DataFrame) -> tuple[DataFrame, DataFrame, list[Shared], int]:
+    """Run the sweeps over ``context, hash, customers``.
+
+    Returns each word's ``known, likely, opening`` and each pair's
+    ``seats``, averaged over the kept sweeps, the parent restaurant after
+    each of those, and the number of tokens.
+    """
+    ones, twos = pairs.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
     # The usual estimate of the discount from how many counts are 1 and 2.
     discount = min(0.95, max(0.05, ones / (ones + 2 * twos))) if ones else 0.5
-    shared = Restaurants(customers, tables, words.count(), discount)
-    for _ in range(SWEEPS):
-        def totals(batches: Iterator[pa.RecordBatch], known: Restaurants = shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                word, context, count = _cells(batch)
-                *_, (tables, _, own) = known.sweep(word, context, count, batch.num_rows)
-                found = np.append(np.bincount(context, tables, CONTEXTS), own.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(range(CONTEXTS + 1), pa.int32()), pa.array(found)], ["place", "tables"])
-
-        after = words.mapInArrow(totals, "place int, tables double").groupBy("place").agg(F.sum("tables").alias("n")).collect()
-        shared.tables.append(np.array([row["n"] for row in sorted(after)] or [0.0] * (CONTEXTS + 1)))
-    return shared
-
-
-def _averaged(words: DataFrame, shared: Restaurants) -> DataFrame:
-    """Each word's count, parent probability and seats in its contexts, averaged over the kept sweeps."""
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, context, count = _cells(batch)
-            kept = list(islice(shared.sweep(word, context, count, batch.num_rows), BURN_IN, SWEEPS))
-            likely = np.mean([shared.parent(above, own, n) for n, (_, above, own) in enumerate(kept, BURN_IN + 1)], axis=0)
-            seats = np.mean([count - shared.discount * tables for tables, _, _ in kept], axis=0)
-            cells = np.empty(len(seats), SEATS)
-            cells["context"], cells["seats"] = context, np.rint(1000 * np.log2(seats))
-            ends = np.searchsorted(word, np.arange(batch.num_rows + 1))
-            packed = [cells[start:end].tobytes() for start, end in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["hash"], pa.array(np.bincount(word, count, batch.num_rows).astype(np.int64)),
-                 pa.array(likely.astype(np.float32)), pa.array(packed, pa.binary())], ["hash", "known", "likely", "seats"])
-    return words.select("hash", "contexts", "counts").mapInArrow(
-        average, "hash long, known long, likely float, seats binary")
-
-
-def _score_block(documents: pa.Table, words: pa.Table, shared: Restaurants) -> pa.Table:
-    """Score one block's documents with the model rows of its words."""
-    words = words.combine_chunks()
-    (number, ending), size = np.divmod(words["word"].to_numpy(), CONTEXTS), len(words)
-    sweeps = range(BURN_IN + 1, SWEEPS + 1)
-    unseen = np.mean([shared.parent(0.0, 0.0, n) for n in sweeps])
-    known, likely, endings = np.zeros(size), np.full(size, unseen), np.zeros(size, np.int64)
-    known[number] = words["known"].fill_null(0).to_numpy()
-    likely[number] = words["likely"].fill_null(unseen).to_numpy()
-    endings[number] = ending
-    seats = np.zeros((CONTEXTS, size), np.float32)
-    packed = words["seats"].fill_null(b"").to_pylist()
-    cells = np.frombuffer(b"".join(packed), SEATS)
-    seats[cells["context"], np.repeat(number, [len(own) // SEATS.itemsize for own in packed])] = 2.0 ** (cells["seats"] / 1000)
-    opening = np.mean([STRENGTH + shared.discount * shared.tables[n][:CONTEXTS] for n in sweeps], axis=0)
-    total = shared.customers.sum()
-    single = np.log10((known + 0.1) / (total + 0.1 * (shared.words + 1)))
+    one_each = pairs.withColumn("tables", F.lit(1).cast("long"))
+    words = stage(_by_word(one_each).withColumn("own", F.lit(1).cast("long")), "word-seats")
+    # A single customer always has one table, so only the others are seated again.
+    alone = stage(_by_word(one_each.where("customers = 1")), "single-seats")
+    several = pairs.where("customers > 1").withColumn("kept", F.lit(0).cast("long"))
+
+    def shared_by(words: DataFrame) -> tuple[Shared, int]:
+        size, tokens, customers, tables = words.agg(F.count(F.lit(1)), *(F.sum(c) for c in ("known", "above", "own"))).first()
+        return Shared(customers or 0, tables or 0, size, discount), tokens or 0
+
+    shared, tokens = shared_by(words)
+    after, models = [], []
+    for sweep in range(SWEEPS):
+        inside = words.select(F.col("hash").alias("context"), (STRENGTH + discount * F.col("inside")).alias("weight"))
+        likely = words.select("hash", shared.likely(F.col("above"), F.col("own")).alias("likely"))
+        asked = several.join(inside, "context").join(likely, "hash").select(
+            "context", "hash", "customers", "kept", (F.col("weight") * F.col("likely")).alias("opening"))
+        seated = stage(_seated(asked, discount, 2 * sweep).select(
+            "context", "hash", "customers", "tables",
+            (F.col("kept") + (F.col("tables") if sweep >= BURN_IN else 0)).alias("kept")), "pair-seats")
+        several = seated.drop("tables")
+        parent = _by_word(seated).union(alone).groupBy("hash").agg(
+            *(F.sum(name).alias(name) for name in ("known", "inside", "above")))
+        weight = (STRENGTH + discount * shared.tables) * shared.base()
+        words = stage(_seated(parent.withColumn("customers", F.col("above")).withColumn("opening", F.lit(weight)), discount,
+                              2 * sweep + 1).select("hash", "known", "inside", "above", F.col("tables").alias("own")), "word-seats")
+        shared, _ = shared_by(words)
+        if sweep >= BURN_IN:
+            after.append(shared)
+            models.append(words.select("hash", "known", shared.likely(F.col("above"), F.col("own")).alias("likely"),
+                                       (STRENGTH + discount * F.col("inside")).alias("opening")))
+    model = models[0]
+    for other in models[1:]:
+        model = model.union(other)
+    seats = several.select("context", "hash", (F.col("customers") - discount / len(after) * F.col("kept")).alias("seats")).union(
+        pairs.where("customers = 1").select("context", "hash", F.lit(1.0 - discount).alias("seats")))
+    return (model.groupBy("hash").agg(F.first("known").alias("known"), F.avg("likely").alias("likely"), F.avg("opening").alias("opening")),
+            seats, after, tokens)
+
+
+def _score_block(documents: pa.Table, answers: pa.Table, unseen: float, words: int, total: int) -> pa.Table:
+    """Score one block's documents with the model rows of its words and pairs."""
+    own = answers.filter(pc.is_null(answers["before"]))
+    number = own["word"].to_numpy()
+    known, likely, opening = np.zeros(len(own)), np.full(len(own), unseen), np.full(len(own), STRENGTH)
+    known[number] = own["known"].fill_null(0).to_numpy()
+    likely[number] = own["likely"].fill_null(unseen).to_numpy()
+    opening[number] = own["opening"].fill_null(STRENGTH).to_numpy()
+    pairs = answers.select(["before", "word", "seats"]).filter(pc.is_valid(answers["before"]))
+    keys = pairs["before"].to_numpy().astype(np.int64) << 32 | pairs["word"].to_numpy()
+    order = np.argsort(keys)
+    # A last key that no pair has, so that every search ends at a key.
+    keys, seats = np.append(keys[order], np.iinfo(np.int64).max), np.append(pairs["seats"].to_numpy()[order], 0.0)
+    single = np.log10((known + 0.1) / (total + 0.1 * (words + 1)))
     rows = []
     for packed, length in zip(documents["tokens"].to_pylist(), documents["length"].to_pylist()):
         tokens = np.frombuffer(pa.decompress(packed, 4 * length, "zstd"), np.int32)
-        before = pairs_before(tokens, endings)
-        odds = (seats[before, tokens] + opening[before] * likely[tokens]) / (STRENGTH + shared.customers[before])
-        rows.append((len(tokens), int((known[tokens] > 0).sum()), int(total), float(single[tokens].sum()),
+        asked = pair_keys(tokens)
+        before, at = asked >> 32, np.searchsorted(keys, asked)
+        taken = np.where(keys[at] == asked, seats[at], 0.0)
+        odds = (taken + opening[before] * likely[tokens]) / (STRENGTH + known[before])
+        rows.append((len(tokens), int((known[tokens] > 0).sum()), total, float(single[tokens].sum()),
                      float(np.log10(odds).sum())))
     names = [field.split()[0] for field in SCORES.split(", ")]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
@@ -275,18 +265,17 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"),
                         F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = stage(_number(texts), "numbered-blocks")
-    asked = blocks.where("hash is not null")
-    words = stage(
-        asked.select("hash", F.explode(F.arrays_zip("contexts", "counts")).alias("c")).repartition("hash")
-        .groupBy("hash", F.col("c.contexts").alias("context")).agg(F.sum("c.counts").alias("n"))
-        .groupBy("hash").agg(F.collect_list(F.struct("context", "n")).alias("c"))
-        .select("hash", F.col("c.context").alias("contexts"), F.col("c.n").alias("counts")), "word-counts")
-    shared = _sample(words)
-    model = stage(_averaged(words, shared), "word-model")
-    answers = asked.select(F.col("block").alias("of_block"), "word", "hash").join(model, "hash", "left").drop("hash")
+    asked = blocks.where("before is not null").select(F.col("block").alias("of_block"), "before", "word", "context", "hash", "count")
+    pairs = stage(asked.where("count > 0").groupBy("context", "hash").agg(F.sum("count").alias("customers")), "pair-counts")
+    model, seats, after, total = _learn(pairs)
+    unseen, words = float(np.mean([shared.likely(0.0, 0.0) for shared in after])), after[0].words
+    own = blocks.where("hash is not null and before is null").select(F.col("block").alias("of_block"), "word", "hash")
+    answers = own.join(model, "hash", "left").select("of_block", "word", "known", "likely", "opening").unionByName(
+        asked.join(seats, ["context", "hash"]).select("of_block", "before", "word", F.col("seats").cast("float").alias("seats")),
+        allowMissingColumns=True)
 
     def score(documents: pa.Table, answered: pa.Table) -> pa.Table:
-        return _score_block(documents, answered, shared)
+        return _score_block(documents, answered, unseen, words, total)
 
     numbered = blocks.where("hash is null").select("block", "doc_id", "learn", "tokens", F.col("word").alias("length"))
     return numbered.groupBy("block").cogroup(

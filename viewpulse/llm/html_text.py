@@ -33,7 +33,12 @@ ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments "
                         "complementary consent contentinfo cookie cookies disclaimer footer form header login menu modal nav "
                         "navbar navigation newsletter notice notices popup promo related reply replies search share "
-                        "sidebar social sponsor sponsored subscribe widget".split())
+                        "sidebar social sponsor sponsored subscribe widget "
+                        "ad-banner ad-container ad-slot author-box comment-form comment-list comments-area comments-section "
+                        "cookie-banner cookie-consent cookie-notice footer-links login-form main-menu main-nav "
+                        "main-navigation nav-menu newsletter-signup page-footer page-header related-articles related-posts "
+                        "search-form share-buttons sidebar-left sidebar-right site-footer site-header site-nav "
+                        "site-navigation social-links social-share widget-area".split())
 MAIN_TAGS = frozenset(("article", "main"))
 
 
@@ -105,14 +110,16 @@ def is_article(tree: tuple | int, block: Block) -> bool:
 
 
 def _names_aside(attributes: str) -> bool:
-    words = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return any(word in ASIDE_NAMES for word in re.split(r"[\s_-]+", words))
+    """Whether a whole name is that of a region; ``has-sidebar`` only tells what is inside."""
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
+    return any(name in ASIDE_NAMES for name in names.replace("_", "-").split())
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int, float]]:
     """(text, aside, main, words, link density) of each block, in page order."""
     blocks: list[tuple[str, int, int, int, float]] = []
-    open_tags: list[tuple[str, int, int]] = [("", 0, 0)]
+    # Name, whether its element and whether its names set it aside, whether it is in the article.
+    open_tags: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -121,7 +128,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, float]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            blocks.append((text, open_tags[-1][1], open_tags[-1][2], words, min(1.0, linked / words)))
+            _, aside, named, main = open_tags[-1]
+            blocks.append((text, aside or named, main, words, min(1.0, linked / words)))
         parts.clear()
         linked = 0
 
@@ -146,14 +154,19 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, float]]:
         end_block()
         in_link = False
         if found[2]:
-            if any(tag == name for name, _, _ in open_tags):
+            if any(tag == name for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
         elif tag not in VOID and tag != "p":
-            _, aside, main = open_tags[-1]
-            named = tag not in ("html", "body") and tag not in MAIN_TAGS and _names_aside(found[4])
-            aside = int(aside or named or tag in ASIDE_TAGS or tag == "header" and not main)
-            open_tags.append((tag, aside, int(main or tag in MAIN_TAGS)))
+            _, aside, named, main = open_tags[-1]
+            own = tag not in ("html", "body") and _names_aside(found[4])
+            if tag not in MAIN_TAGS:
+                named = int(named or own)
+            elif not main and not own:
+                # The article itself, whatever its wrappers are called; comments and teasers may be articles, too.
+                named = 0
+            aside = int(aside or tag in ASIDE_TAGS or tag == "header" and not main)
+            open_tags.append((tag, aside, named, int(main or tag in MAIN_TAGS)))
     add(page[at:])
     end_block()
     return blocks

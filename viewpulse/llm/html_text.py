@@ -64,6 +64,12 @@ LABELLED = [
     (0, 1, 70, 0.0, 8, 0.0, 55, 0.0, 1), (0, 1, 120, 0.1, 1, 0.0, 2, 0.0, 1), (0, 1, 15, 0.2, 30, 0.0, 9, 0.0, 1),
     (0, 1, 5, 0.4, 80, 0.0, 40, 0.0, 1), (0, 1, 33, 0.0, 0, 0.0, 0, 0.0, 1), (0, 1, 1, 0.0, 1, 1.0, 12, 0.0, 1),
     (0, 1, 12, 1.0, 60, 0.0, 45, 0.0, 1), (0, 1, 3, 0.0, 14, 0.0, 10, 0.0, 1), (0, 1, 44, 0.0, 9, 0.0, 11, 0.0, 1),
+    # Ends of articles before lists of links, and headlines before linked bylines.
+    (0, 1, 1, 0.0, 12, 0.0, 4, 1.0, 1), (0, 1, 3, 0.0, 0, 0.0, 2, 1.0, 1), (0, 1, 6, 0.0, 1, 1.0, 3, 0.7, 1),
+    (0, 1, 9, 0.0, 2, 1.0, 2, 0.5, 1), (0, 1, 14, 0.0, 40, 0.0, 1, 1.0, 1), (0, 1, 25, 0.1, 7, 0.0, 5, 0.9, 1),
+    (0, 1, 45, 0.0, 50, 0.0, 12, 1.0, 1), (0, 1, 90, 0.2, 30, 0.0, 8, 0.6, 1), (0, 1, 200, 0.0, 5, 0.0, 30, 1.0, 1),
+    (0, 1, 4, 1.0, 9, 0.0, 3, 1.0, 1), (0, 0, 24, 0.0, 30, 0.0, 2, 1.0, 1), (0, 0, 38, 0.1, 6, 0.0, 4, 0.8, 1),
+    (0, 0, 70, 0.0, 1, 1.0, 9, 1.0, 1), (0, 0, 150, 0.2, 0, 0.0, 1, 1.0, 1),
     (0, 0, 60, 0.0, 8, 0.0, 45, 0.0, 1), (0, 0, 35, 0.1, 50, 0.0, 28, 0.0, 1), (0, 0, 22, 0.0, 70, 0.0, 3, 1.0, 1),
     (0, 0, 7, 0.0, 2, 1.0, 65, 0.0, 1), (0, 0, 6, 0.0, 48, 0.0, 52, 0.0, 1), (0, 0, 90, 0.2, 0, 0.0, 0, 0.0, 1),
     (0, 0, 18, 0.0, 30, 0.0, 26, 0.0, 1), (0, 0, 41, 0.0, 1, 1.0, 2, 0.0, 1), (0, 0, 28, 0.0, 5, 0.0, 4, 0.0, 1),

@@ -19,10 +19,18 @@ from viewpulse.llm.secrets import mask_secrets, scan_secrets
 from viewpulse.llm.similar import similar_groups
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among ``ids`` (column ``doc_id``)."""
-    chosen = ids.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``row_key, row``: a key for every row, in a table so that it stays the same; ids may repeat."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), "keyed-rows")
+
+
+def _one_of_each(keyed: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """Of each group (``row_key, group_key``) the row with the largest or smallest id; a null id is the last choice."""
+    rank = F.struct((F.col("row.doc_id").isNotNull() if largest else F.col("row.doc_id").isNull()).alias("null_last"),
+                    F.col("row.doc_id").alias("doc_id"), "row_key")
+    chosen = keyed.select("row_key", rank.alias("rank")).join(groups, "row_key").groupBy("group_key").agg(
+        (F.max if largest else F.min)("rank").alias("rank")).select("rank.row_key")
+    return keyed.join(chosen, "row_key", "left_semi").select("row.*")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,12 +41,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts: that with the largest id."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    keyed = _keyed(docs)
+    groups = exact_duplicates(keyed.select("row_key", "row.text"), id_column="row_key")
+    return _one_of_each(keyed, groups.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group_key")), largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word runs."""
-    return _only(docs, similar_groups(docs, shingle_words=5, percent=80).where("doc_id <=> component_id"))
+    """One document of each group that shares four fifths of its five-word runs: that with the smallest id."""
+    keyed = _keyed(docs)
+    groups = similar_groups(keyed.select("row_key", "row.text"), shingle_words=5, percent=80, id_column="row_key")
+    return _one_of_each(keyed, groups.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group_key")), largest=False)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -25,6 +25,17 @@ def test_every_stage_takes_effect_and_keeps_the_rest(spark, tokenizer, tmp_path)
     assert {r["doc_id"] for r in pipeline.run(spark, str(tmp_path)).collect()} == {2, 6, 7}
 
 
+@pytest.mark.parametrize("function", [pipeline.drop_copies, pipeline.drop_near_copies])
+def test_rows_that_repeat_an_id_are_judged_one_by_one(spark, function):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("one", "two", "three"))
+    # Loaded twice; an id with two texts, one of which another id has, too; and rows without an id.
+    rows = [(1, one), (1, one), (2, two), (2, three), (3, three), (None, two), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(r["doc_id"], r["text"]) for r in function(spark, docs, "").collect()]
+    holder = 3 if function is pipeline.drop_copies else 2
+    assert sorted(left, key=str) == sorted([(1, one), (2, two), (holder, three), (None, "no id")], key=str)
+
+
 @pytest.mark.parametrize("name,function", pipeline.STAGES)
 def test_stages_take_odd_and_empty_tables(odd_docs, spark, name, function):
     rows = function(spark, odd_docs, "").count()

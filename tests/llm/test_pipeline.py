@@ -25,6 +25,12 @@ def test_every_stage_takes_effect_and_keeps_the_rest(spark, tokenizer, tmp_path)
     assert {r["doc_id"] for r in pipeline.run(spark, str(tmp_path)).collect()} == {2, 6, 7}
 
 
+def test_documents_stay_when_none_has_a_label(spark):
+    rows = [(1, "plain words", None), (2, "été", None), (3, "123 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
+
+
 @pytest.mark.parametrize("function", [pipeline.drop_copies, pipeline.drop_near_copies])
 def test_rows_that_repeat_an_id_are_judged_one_by_one(spark, function):
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("one", "two", "three"))

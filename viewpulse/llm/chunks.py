@@ -22,7 +22,8 @@ from viewpulse.llm.tokens import SPACE, WordEncoder, encoder_for
 
 # A cut needs this many zero bits in the hash of the last 16 bytes: 512 bytes on average.
 CUT_BITS = 9
-MAX_CHUNKS = 50_000
+# Of the chunks met, so many bytes are kept, and none that is longer than this.
+KEPT_BYTES, LONGEST_KEPT = 1 << 25, 1 << 13
 _MIX = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 _WORD_START = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
@@ -46,6 +47,7 @@ class ChunkEncoder:
     def __init__(self, words: WordEncoder):
         self.words = words
         self.chunks: dict[bytes, tuple[str, bytes | None, str]] = {}
+        self.held_bytes = 0
 
     def _chunk(self, data: bytes) -> tuple[str, bytes | None, str]:
         """The broken word in front, the ids of the inside, the broken word behind."""
@@ -64,11 +66,14 @@ class ChunkEncoder:
         out, broken = [], ""
         for start, end in zip(cuts, cuts[1:]):
             piece = data[start:end]
-            if piece not in self.chunks:
-                if len(self.chunks) >= MAX_CHUNKS:
+            known = self.chunks.get(piece) or self._chunk(piece)
+            if len(piece) <= LONGEST_KEPT and piece not in self.chunks:
+                if self.held_bytes > KEPT_BYTES:
                     self.chunks.clear()
-                self.chunks[piece] = self._chunk(piece)
-            front, inside, behind = self.chunks[piece]
+                    self.held_bytes = 0
+                self.chunks[piece] = known
+                self.held_bytes += len(piece)
+            front, inside, behind = known
             broken += front
             if inside is not None:
                 out.append(self.words.encode(broken))
@@ -89,7 +94,6 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(encoder_for(tokenizer_path))
         for batch in slices(batches):
-            encoder.words.trim()
             found = [encoder.encode(text) for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))

@@ -170,7 +170,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, i
         packer = Packer(TaskContext.get().partitionId(), capacity)
         end = END_ID.to_bytes(4, "little")
         for batch in slices(batches):
-            encoder.trim()
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 packer.add(doc_id, encoder.encode(text) + end)
             yield packer.take()

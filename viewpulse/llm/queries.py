@@ -18,6 +18,7 @@ from viewpulse.llm.packing import pack_documents
 from viewpulse.llm.pitman_yor import score_texts
 from viewpulse.llm.secrets import scan_secrets, span_text
 from viewpulse.llm.similar import similar_groups
+from viewpulse.llm.token_counts import count_tokens
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -95,3 +96,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a model of nine tenths of them."""
     return score_texts(read_collection(spark, root, "documents"), fold("doc_id", 10) != 0)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How long each document is in bytes and tokens, and whether it exceeds 512 tokens."""
+    counted = count_tokens(read_collection(spark, root, "documents"), tokenizer_path())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))

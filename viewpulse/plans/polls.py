@@ -71,7 +71,7 @@ def poll_to_history(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Oracle SQL (DuckDB) -------------------------------------------------
 
-_ITEMS_SQL = """
+ITEMS_SQL = """
 items AS (
   SELECT p.poll_id, p.region, p.polled_at, i AS item_index,
          json_extract(p.body, '$.items[' || i || ']') AS item
@@ -101,7 +101,7 @@ counted AS (
 )"""
 
 INGEST_JOB_SQL = f"""
-WITH {_ITEMS_SQL}
+WITH {ITEMS_SQL}
 SELECT poll_id, CAST(item_index AS INTEGER) AS item_index, coalesce(id, '') AS id,
        coalesce(title, 'Untitled') AS title, 'youtube' AS platform,
        coalesce(view_count, 0) AS view_count, coalesce(like_count, 0) AS like_count,
@@ -114,7 +114,7 @@ FROM counted
 """
 
 INGEST_DEFAULTS_REPORT_SQL = f"""
-WITH {_ITEMS_SQL}
+WITH {ITEMS_SQL}
 SELECT 'id' AS field, count(*) AS items, count(*) FILTER (WHERE id IS NULL) AS defaulted FROM counted
 UNION ALL SELECT 'title', count(*), count(*) FILTER (WHERE title IS NULL) FROM counted
 UNION ALL SELECT 'view_count', count(*), count(*) FILTER (WHERE view_count IS NULL) FROM counted

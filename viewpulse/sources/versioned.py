@@ -65,6 +65,11 @@ class VersionedTable:
         log = read_if_present(self.spark, self._commits, _COMMIT)
         return None if log is None else log.orderBy(F.desc("version")).first()
 
+    def version(self) -> str | None:
+        """The name of the newest version; None before the first write."""
+        last = self._last_commit()
+        return last["version"] if last else None
+
     def pending_changes(self, last: Row | None = None) -> int:
         """How many versions since the last complete one hold only changes."""
         last = last or self._last_commit()

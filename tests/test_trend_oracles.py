@@ -39,13 +39,13 @@ def test_runs_join_across_blocks(spark, monkeypatch):
     polls = spark.createDataFrame(
         [(n, "US", dt.datetime(2026, 3, 1, 0, n), 200, json.dumps({"items": [{"id": i} if i != "x" else {} for i in chart]}))
          for n, chart in enumerate(charts)], schemas.TRENDING_POLLS)
-    found = trends.runs_on_chart(polls).select("id", "first_poll_id", "last_poll_id", "polls", "best_position")
+    found = trends.runs_on_chart(trends.numbered_charts(polls)).select("id", "first_poll_id", "last_poll_id", "polls", "best_position")
     assert sorted(tuple(r) for r in found.collect()) == [("a", 0, 6, 6, 1), ("b", 0, 3, 3, 1), ("b", 5, 6, 2, 2)]
 
 
 def test_empty_tables(spark):
     assert trends.velocity(history(spark, [])).count() == 0
-    assert trends.runs_on_chart(spark.createDataFrame([], schemas.TRENDING_POLLS)).count() == 0
+    assert trends.runs_on_chart(trends.numbered_charts(spark.createDataFrame([], schemas.TRENDING_POLLS))).count() == 0
     empty_topic = spark.createDataFrame([], schemas.TOPIC_RECORDS)
     kept = trends.with_restored_durations(history(spark, [{"seq": 1, "duration": 0}, {"seq": 2}]), empty_topic)
     assert sorted(kept.select("seq", "duration", F.col("restored").cast("int")).collect()) == [(1, 0, 0), (2, None, 0)]

@@ -34,3 +34,16 @@ def redelivered_copies(topic: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_
     out = single.select("_first", "copies").unionByName(checked.select("_first", "copies"))
     return out.select(F.col("_first.partition").alias("partition"),
                       F.col("_first.offset").alias("offset"), "copies")
+
+
+def distinct_messages(decoded: DataFrame, values: list[str]) -> DataFrame:
+    """One row per distinct message of a decoded topic, with the ``values`` that it carries.
+
+    ``decoded`` has the ``digest`` of each message, ``partition`` and
+    ``offset``.  Copies carry the same values, so grouping by digest keeps
+    them; ``first`` and ``last`` are the positions of the first and last copy.
+    """
+    position = F.struct("partition", "offset")
+    return decoded.groupBy("digest").agg(
+        F.min(F.struct(position.alias("position"), *values)).alias("row"), F.max(position).alias("last")).select(
+        F.col("row.position").alias("first"), "last", *[F.col(f"row.{name}").alias(name) for name in values])

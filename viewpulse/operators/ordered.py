@@ -5,7 +5,8 @@ is partitioned only by topic partition would send all of them to a single
 task.  ``running_max_before`` splits each partition's offsets into blocks:
 block summaries give the maximum of all earlier blocks, and a window over
 one block at a time finishes the scan.  Every task then sees at most one
-block of rows (plus one summary row per block).
+block of rows (plus one summary row per block).  ``with_previous`` finds the
+row before each row in the same way, with an hour of one key as the block.
 """
 
 from __future__ import annotations
@@ -36,3 +37,18 @@ def running_max_before(df: DataFrame, group_col: str, order_col: str, value_col:
     joined = scanned.join(prefix, [group_col, "_block"], "left")
     return joined.withColumn(out_col, F.greatest("_prefix_max", "_within_max")).drop(
         "_block", "_prefix_max", "_within_max")
+
+
+def with_previous(rows: DataFrame, key: str, time: str, order: list[str], values: list[str]) -> DataFrame:
+    """Add ``previous``: ``order`` and ``values`` of the key's row just before, null for its first.
+
+    ``order`` starts with ``time`` and identifies a row of a key.
+    """
+    rows = rows.withColumn("_hour", F.date_trunc("hour", time))
+    row = F.struct(*order, *values)
+    last = rows.groupBy(key, "_hour").agg(F.max(row).alias("_last"))
+    by_hour = Window.partitionBy(key).orderBy("_hour")
+    carried = last.select(key, "_hour", F.lag("_last").over(by_hour).alias("_carried"))
+    within = F.lag(row).over(Window.partitionBy(key, "_hour").orderBy(*order))
+    return rows.withColumn("_within", within).join(carried, [key, "_hour"]).withColumn(
+        "previous", F.coalesce("_within", "_carried")).drop("_hour", "_within", "_carried")

@@ -12,6 +12,7 @@ from viewpulse.operators.decode import decode_messages
 from viewpulse.operators.history import without_replays
 from viewpulse.operators.ingest import poll_outcomes
 from viewpulse.operators.keys import earliest_per_key, with_sequence_keys
+from viewpulse.operators.ordered import with_previous
 from viewpulse.session import scratch_path, use_utc
 from viewpulse.sources.tables import read_table
 from viewpulse.sources.versioned import VersionedTable
@@ -33,13 +34,8 @@ def velocity(history: DataFrame) -> DataFrame:
     """
     rows = without_replays(history.where(F.col("id").isNotNull() & (F.col("view_count") != 0)).select(
         "seq", "id", "timestamp", "view_count", "engagement_score"))
-    rows = rows.withColumn("hour", F.date_trunc("hour", "timestamp"))
-    snapshot = F.struct("timestamp", "seq", "view_count", "engagement_score")
-    last = rows.groupBy("id", "hour").agg(F.max(snapshot).alias("last"))
-    carried = last.select("id", "hour", F.lag("last").over(Window.partitionBy("id").orderBy("hour")).alias("carried"))
-    within = F.lag(snapshot).over(Window.partitionBy("id", "hour").orderBy("timestamp", "seq"))
-    paired = rows.withColumn("within", within).join(carried, ["id", "hour"]).withColumn(
-        "previous", F.coalesce("within", "carried")).where(F.col("previous").isNotNull())
+    paired = with_previous(rows, "id", "timestamp", ["timestamp", "seq"], ["view_count", "engagement_score"]).where(
+        F.col("previous").isNotNull())
 
     def gained(name: str) -> Column:
         return F.try_subtract(F.col(name), F.col(f"previous.{name}"))
@@ -61,24 +57,32 @@ def engagement_velocity(spark: SparkSession, root: str) -> DataFrame:
     return velocity(read_table(spark, root, "history_rows"))
 
 
-def runs_on_chart(polls: DataFrame) -> DataFrame:
-    """Unbroken series of a region's charts that list the same video.
+def numbered_charts(polls: DataFrame) -> DataFrame:
+    """The charts that polls brought, numbered by (region, time, poll): ``ids`` lists the videos by position.
 
-    Failed and empty polls don't break a run.  Items without an id that is
-    text give no run but keep their position.  Charts are numbered in order,
-    so a run is a series of consecutive numbers; series are found in blocks
-    of polls and then joined where one block continues the one before.
+    Failed and empty polls bring none.  An item without an id that is text
+    keeps its position with an empty id.
     """
     ids = F.transform("_items", lambda item: F.coalesce(json_text(field_value(item, "id")), F.lit("")))
     charts = poll_outcomes(polls).where("not failed and n_items > 0").select("region", "polled_at", "poll_id", ids.alias("ids"))
-    charts = with_sequence_keys(charts, ["region", "polled_at", "poll_id"], F.lit(0), "number")
-    listed = charts.select("region", "number", "polled_at", "poll_id", "ids", F.explode(F.array_distinct("ids")).alias("id"))
+    return with_sequence_keys(charts, ["region", "polled_at", "poll_id"], F.lit(0), "number")
+
+
+def runs_on_chart(charts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unbroken series of a region's charts that list the same video.
+
+    Charts are numbered in order, so a run is a series of consecutive
+    numbers; series are found in blocks of charts and then joined where one
+    block continues the one before.  ``keep`` names columns of ``charts``
+    that a run takes from its last chart.
+    """
+    listed = charts.select("region", "number", "polled_at", "poll_id", *keep, "ids", F.explode(F.array_distinct("ids")).alias("id"))
     listed = listed.where("id != ''").withColumns({
         "position": F.array_position("ids", F.col("id")).cast("int"),
         "block": F.floor(F.col("number") / POLL_BLOCK)}).drop("ids")
 
     in_block = Window.partitionBy("region", "id", "block").orderBy("number")
-    poll = F.struct("number", "polled_at", "poll_id")
+    poll = F.struct("number", "polled_at", "poll_id", *keep)
     parts = listed.withColumn("series", F.col("number") - F.row_number().over(in_block)).groupBy(
         "region", "id", "block", "series").agg(
         F.min(poll).alias("first"), F.max(poll).alias("last"), F.count("*").alias("polls"), F.min("position").alias("position"))
@@ -91,13 +95,14 @@ def runs_on_chart(polls: DataFrame) -> DataFrame:
         F.sum("polls").alias("polls"), F.min("position").alias("best_position"))
     return runs.select(
         "region", "id", F.col("first.poll_id").alias("first_poll_id"), F.col("last.poll_id").alias("last_poll_id"),
-        F.col("first.polled_at").alias("entered_at"), F.col("last.polled_at").alias("last_seen_at"), "polls", "best_position")
+        F.col("first.polled_at").alias("entered_at"), F.col("last.polled_at").alias("last_seen_at"), "polls", "best_position",
+        *[F.col(f"last.{name}").alias(name) for name in keep])
 
 
 def chart_runs(spark: SparkSession, root: str) -> DataFrame:
     """How long each video stayed on the trending chart, with its best position."""
     use_utc(spark)
-    return runs_on_chart(read_table(spark, root, "trending_polls"))
+    return runs_on_chart(numbered_charts(read_table(spark, root, "trending_polls")))
 
 
 def with_restored_durations(history: DataFrame, records: DataFrame) -> DataFrame:
@@ -109,6 +114,7 @@ def with_restored_durations(history: DataFrame, records: DataFrame) -> DataFrame
     known = F.col("duration").isNotNull()
     ranked = [~known, F.col("event_time").isNull(), F.col("event_time"), F.col("partition"), F.col("offset")]
     found = earliest_per_key(decode_messages(records), ["id"], ranked, ["duration"]).withColumnRenamed("duration", "found")
+    found = found.checkpoint()  # only a join of stored tables is split where one video has many rows
     joined = without_replays(history).join(found, "id", "left")
     return joined.withColumns({
         "restored": F.col("duration").isNull() & F.col("found").isNotNull(),

@@ -15,6 +15,7 @@ from viewpulse.streaming.history import read_history, start_history
 CASES = {
     "stream_job": (streams.stream_job, streams.STREAM_JOB_SQL),
     "leaderboard_stream": (streams.leaderboard_stream, streams.LEADERBOARD_STREAM_SQL),
+    "leaderboard_processing_time": (streams.leaderboard_processing_time, streams.LEADERBOARD_PROCESSING_TIME_SQL),
     "topic_to_warehouse": (streams.topic_to_warehouse, streams.TOPIC_TO_WAREHOUSE_SQL),
 }
 

@@ -10,8 +10,10 @@ import time
 
 from viewpulse import schemas
 from viewpulse.plans.streams import late_drop_peaks
-from viewpulse.sources.sorted_set import publish_scores
+from viewpulse.sources.sorted_set import publish_scores, publisher
 from viewpulse.sources.topic import read_topic_stream
+from viewpulse.streaming.history import scored_stream
+from viewpulse.streaming.leaderboard import board_table, start_leaderboard
 
 T0 = dt.datetime(2024, 4, 1, 10, 0, 0)
 
@@ -78,3 +80,23 @@ def test_publish_sends_one_score_per_title(spark):
                 assert title not in sent
                 sent[title] = score
     assert sent == {"A": 3, "B": 9}
+
+
+def test_the_stream_publishes_the_titles_of_each_batch(spark):
+    work, folder = tempfile.mkdtemp(prefix="publish-"), tempfile.mkdtemp(prefix="zset-")
+    board = board_table(spark, f"{work}/board")
+
+    def sent_by(batch):
+        rows = [(0, offset, T0, None, _value(key, seconds, score)) for offset, (key, seconds, score) in enumerate(batch)]
+        spark.createDataFrame(rows, schemas.TOPIC_RECORDS).write.mode("append").parquet(f"{work}/topic")
+        before = set(glob.glob(f"{folder}/*"))
+        start_leaderboard(scored_stream(read_topic_stream(spark, f"{work}/topic")), board, f"{work}/checkpoint",
+                          publish=publisher(lambda: FolderSortedSet(folder))).awaitTermination()
+        sent = {}
+        for path in set(glob.glob(f"{folder}/*")) - before:
+            with open(path) as f:
+                sent |= json.load(f)
+        return sent
+
+    assert sent_by([("a", 10, 300), ("b", 20, 200)]) == {"a": 300, "b": 200}
+    assert sent_by([("a", 65, 150)]) == {"a": 150}

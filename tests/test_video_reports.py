@@ -12,6 +12,8 @@ from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from tests.test_reliability import history
 from viewpulse import schemas
 from viewpulse.plans import activity, growth, lookup, reports, titles
+from viewpulse.plans.history import explore
+from viewpulse.plans.warehouse import integrity_violations
 from viewpulse.plans.topic import DECODED_TOPIC_SQL
 
 CASES = {
@@ -111,3 +113,31 @@ def test_sums_beyond_64_bits_are_null(spark):
     assert reports.engagement_by_date_of(fact, dates).collect() == [(dt.date(2026, 1, 2), None)]
     cube = reports.engagement_cube_of(fact, dates, platforms).collect()
     assert len(cube) == 8 and all((r["facts"], r["total_engagement"], r["platform"]) == (2, None, None) for r in cube)
+
+
+def test_a_date_range_needs_both_ends(spark):
+    days = [dt.date(2026, 1, n) for n in (1, 2, 3)]
+    rows = spark.createDataFrame([(n, "t", "p", n, 0, 0, day) for n, day in enumerate([*days, None])],
+                                 "seq long, title string, platform string, view_count long, like_count long, "
+                                 "comment_count long, parsed_date date")
+    views = lambda *ends: sorted(r["views"] for r in explore(rows, *ends).collect())
+    assert views() == views(days[1]) == views(None, days[1]) == [0, 1, 2, 3]
+    assert views(days[1], days[2]) == [1, 2]
+
+
+def test_audit_counts_every_violating_row(spark):
+    fact = [(1, 1, 1, 1), (1, 1, 1, 1), (None, 9, None, 1), (2, 1, 2, 2)]
+    tables = {
+        "dim_video": spark.createDataFrame([(1, "a", "A", None, None), (1, "a", "B", None, None), (2, None, "C", None, None),
+                                            (3, None, "C", None, None)], schemas.DIM_VIDEO),
+        "dim_date": spark.createDataFrame([(1, dt.date(2026, 1, 1), 1, 1, 2026)], schemas.DIM_DATE),
+        "dim_platform": spark.createDataFrame([(1, "p"), (2, "p"), (None, None)], schemas.DIM_PLATFORM),
+        "fact_engagement": spark.createDataFrame([(*keys, 1, 1, 1, 1) for keys in fact], schemas.FACT_ENGAGEMENT)}
+    found = {(r["table_name"], r["column_name"], r["rule"]): r["violations"] for r in integrity_violations(tables).collect()}
+    assert found == {
+        ("dim_video", "video_key", "primary"): 2, ("dim_date", "date_key", "primary"): 0,
+        ("dim_platform", "platform_key", "primary"): 1, ("fact_engagement", "fact_key", "primary"): 3,
+        ("dim_video", "id", "unique"): 2, ("dim_date", "date", "unique"): 0, ("dim_platform", "platform", "unique"): 2,
+        ("fact_engagement", "video_key", "foreign"): 1, ("fact_engagement", "date_key", "foreign"): 2,
+        ("fact_engagement", "platform_key", "foreign"): 0,
+        ("fact_engagement", "video_key,date_key,platform_key", "unique"): 2}

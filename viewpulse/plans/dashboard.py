@@ -53,7 +53,8 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def explore_streamed(streamed: DataFrame) -> DataFrame:
     """The default explorer over history that the consumer wrote."""
-    return history.explore(streamed.withColumn("parsed_date", F.col("upload_date")), order=("partition", "offset"))
+    return history.explore(streamed.withColumn("parsed_date", F.col("upload_date")), *history.EVERY_DATE,
+                           order=("partition", "offset"))
 
 
 def dashboard_lines(board: DataFrame, streamed: DataFrame, wh: Warehouse) -> DataFrame:

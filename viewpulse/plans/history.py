@@ -142,20 +142,23 @@ def headline_labels(spark: SparkSession, root: str) -> DataFrame:
                           views_label(F.col("view_count")).alias("views_label"))
 
 
+# The explorer's default range: any row that has an upload date.
+EVERY_DATE = (dt.date.min, dt.date.max)
+
+
 def explore(dated: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
             platforms: list[str | None] | None = None, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """The explorer: filter by inclusive date range and platforms, sort by views.
 
-    ``dated`` is history with its ``parsed_date``; rows without one are left
-    out, and a missing end of the range is open.  An empty or missing
-    platform list keeps every row; a listed ``None`` keeps rows without a
-    platform.  Equal views are sorted by ``order``.  No limit, no de-dup.
+    ``dated`` is history with its ``parsed_date``.  The range counts only if
+    both its ends are given; rows without a date are then left out.  An
+    empty or missing platform list keeps every row; a listed ``None`` keeps
+    rows without a platform.  Equal views are sorted by ``order``.  No
+    limit, no de-dup.
     """
-    dated = dated.where(F.col("parsed_date").isNotNull())
-    if start is not None:
-        dated = dated.where(F.col("parsed_date") >= F.lit(start))
-    if end is not None:
-        dated = dated.where(F.col("parsed_date") <= F.lit(end))
+    if start is not None and end is not None:
+        first, last = (F.lit(day.isoformat()).cast("date") for day in (start, end))
+        dated = dated.where(F.col("parsed_date").between(first, last))
     if platforms:
         named = [p for p in platforms if p is not None]
         keep = F.col("platform").isin(named) if named else F.lit(False)
@@ -169,7 +172,7 @@ def explore(dated: DataFrame, start: dt.date | None = None, end: dt.date | None
 
 def explore_history(spark: SparkSession, root: str) -> DataFrame:
     """The explorer with its defaults: every date and every platform."""
-    return explore(_dated_rows(spark, root))
+    return explore(_dated_rows(spark, root), *EVERY_DATE)
 
 
 def explore_history_filtered(spark: SparkSession, root: str) -> DataFrame:

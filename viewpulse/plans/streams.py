@@ -139,6 +139,14 @@ ranked AS (
   FROM candidates WHERE title IS NOT NULL AND score IS NOT NULL
 )
 SELECT title, window_start, score FROM ranked WHERE rn = 1
+"""
+    arrivals = f"""
+WITH {DECODED_TOPIC_SQL},
+peaks AS (
+  SELECT date_trunc('minute', t."timestamp") AS window_start, d.title, max(d.engagement_score) AS score
+  FROM decoded d JOIN topic_records t USING ("partition", "offset") WHERE d.title IS NOT NULL GROUP BY ALL
+)
+SELECT title, max(window_start), arg_max(score, window_start) FROM peaks WHERE score IS NOT NULL GROUP BY title
 """
     warehouse = f"""
 WITH {DECODED_TOPIC_SQL},
@@ -160,7 +168,7 @@ SELECT row_number() OVER (ORDER BY v.video_key, d.date_key, p.platform_key) AS f
        s.view_count, s.like_count, s.comment_count, s.engagement_score
 FROM snap s JOIN v USING (id) JOIN d USING (upload_date) JOIN p USING (platform)
 """
-    return {"history": history, "stream_job": TOPIC_LEADERBOARD_SQL, "leaderboard_stream": merged,
+    return {"history": history, "stream_job": TOPIC_LEADERBOARD_SQL, "leaderboard_stream": merged, "arrivals": arrivals,
             "topic_to_warehouse": warehouse}
 
 
@@ -168,4 +176,5 @@ _ORACLES = _oracles()
 HISTORY_STREAM_SQL = _ORACLES["history"]
 STREAM_JOB_SQL = _ORACLES["stream_job"]
 LEADERBOARD_STREAM_SQL = _ORACLES["leaderboard_stream"]
+LEADERBOARD_PROCESSING_TIME_SQL = _ORACLES["arrivals"]
 TOPIC_TO_WAREHOUSE_SQL = _ORACLES["topic_to_warehouse"]

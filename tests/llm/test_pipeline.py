@@ -31,6 +31,15 @@ def test_documents_stay_when_none_has_a_label(spark):
     assert {r["doc_id"] for r in pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
 
 
+def test_missing_languages_are_filled_in(spark):
+    texts = {"en": "the house and the garden", "de": "das haus und der garten", "fr": "la maison et le jardin"}
+    rows = [(n, text, lang) for n, (lang, text) in enumerate(texts.items())]
+    rows += [(10, "the garden", None), (11, "und das", None), (12, "le jardin et", None), (13, "la maison", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang"] for r in pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {0: "en", 1: "de", 2: "fr", 10: "en", 11: "de", 12: "fr", 13: "de"}
+
+
 @pytest.mark.parametrize("function", [pipeline.drop_copies, pipeline.drop_near_copies])
 def test_rows_that_repeat_an_id_are_judged_one_by_one(spark, function):
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("one", "two", "three"))

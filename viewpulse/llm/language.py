@@ -82,13 +82,12 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    lang_column: str = "lang", docs_per_language: int = 2000,
-                    words_per_language: int = 20_000) -> LanguageModel:
+                    lang_column: str = "lang", docs_per_language: int = 2000) -> LanguageModel:
     """Learn from at most ``docs_per_language`` labelled documents of each language.
 
-    The documents with the smallest hashed ids are taken, with their whole
-    texts, and the ``words_per_language`` most frequent words are kept; both
-    bound what reaches the driver.  Rows without text or label are ignored.
+    The documents with the smallest hashed ids are taken, which bounds what
+    reaches the driver; every word of their whole texts counts.  Rows without
+    text or label are ignored.
     """
     labelled = docs.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
@@ -103,12 +102,10 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # At most docs_per_language ids a language, so fewer than the words collected below.
     words = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = words.groupBy("lang", "word").count().withColumn("n", F.row_number().over(frequent)).where(
-        F.col("n") <= words_per_language)
     counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in top.select("lang", "word", "count").collect():
-        counts[row["lang"]][row["word"]] = row["count"]
+    found = words.groupBy("lang", "word").count().toArrow()
+    for lang, word, count in zip(*(found[name].to_pylist() for name in ("lang", "word", "count"))):
+        counts[lang][word] = count
     return LanguageModel(counts)
 
 

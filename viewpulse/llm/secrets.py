@@ -88,17 +88,20 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     A span has ``start`` and ``end`` in code points, its ``kind`` and
     whether it is ``live`` (fewer than ``example_owners`` owners and fewer
     than ``example_repositories`` repositories hold the value) or a widely
-    copied example.  Spans are in order of start, then kind.  Without a ``repository_column`` each document is a repository; a
-    null owner is one owner of its own.  A null or empty text has no spans.
+    copied example.  Spans are in order of start, then kind.  Without a
+    ``repository_column`` each document is a repository; a null owner is one
+    owner of its own.  A null or empty text has no spans.
     ``text_hash`` (``xxhash64`` of the text) tells apart rows that repeat an id.
     """
     repository = F.col(repository_column or id_column).cast("string")
     candidates = stage(_candidates(docs.select(
         F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"),
-        F.xxhash64(text_or_empty(text_column)).alias("text_hash"), F.col(owner_column).cast("string").alias("owner"), repository.alias("repository")))
+        F.xxhash64(text_or_empty(text_column)).alias("text_hash"), F.col(owner_column).cast("string").alias("owner"),
+        repository.alias("repository")))
         .withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
-    live = value_ownership(candidates).select("value", (
-        (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)).alias("live"))
+    # From a table, the join below can be split where one value has many rows.
+    live = stage(value_ownership(candidates).select("value", (
+        (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)).alias("live")), "secret-owners")
     judged = (
         candidates.select("row", F.explode("found").alias("span")).withColumn("value", F.col("span.value"))
         .join(live, "value")

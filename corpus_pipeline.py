@@ -34,16 +34,16 @@ def _one_of_each(keyed: DataFrame, groups: DataFrame, largest: bool) -> DataFram
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go.
+    """Documents whose language can be told, each with one; those without any letter go.
 
-    If no labelled text has a letter, as when no document has a label, no
+    A document without a language gets the predicted one.  If no labelled text has a letter, as when no document has a label, no
     language can be learned, and all documents with a letter stay.
     """
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     known = add_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return known.select(*docs.columns)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

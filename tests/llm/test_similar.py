@@ -4,10 +4,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
 from viewpulse.llm.components import connected_components
-from viewpulse.llm.similar import similar_groups
+from viewpulse.llm.similar import rare_grams, similar_groups
 
 
 def groups_plainly(texts, size, percent):
@@ -49,6 +50,30 @@ def test_groups_match_all_pairs(spark, size, percent):
     assert got == groups_plainly(texts, size, percent)
 
 
+def test_copies_of_a_template_are_not_all_compared(spark):
+    rng = random.Random(6)
+    template = [f"t{n}" for n in range(200)]
+
+    def filled_in(copies):
+        texts = {}
+        for i in range(copies):
+            words = template[:]
+            for place in range(5, 200, 25):
+                words[place] = f"own{rng.getrandbits(60)}"
+            texts[i] = " ".join(words)
+        texts[copies] = texts[0].replace("t1 ", "changed ")
+        return texts, spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+
+    texts, docs = filled_in(60)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs, 3, 90).collect()}
+    assert got == groups_plainly(texts, 3, 90) and got[60][1] == 0
+    for copies in (60, 240):  # only the document and its near copy meet
+        _, docs = filled_in(copies)
+        rare = rare_grams(docs, docs, 3, 90)
+        pairs = rare.alias("x").join(rare.alias("y"), F.expr("x.gram = y.gram and x.doc_id < y.doc_id"))
+        assert pairs.select("x.doc_id", "y.doc_id").distinct().count() == 1
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(10, 40)] + [(3, 3)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect())

@@ -6,10 +6,11 @@ overlap of two sets from above, and only pairs that could still be similar
 have their sorted sets intersected.
 
 No tile is expanded into all its pairs.  Equal sets are one entry.  First
-every document is compared with the first of its tiles; then only those
-that are not yet connected with a tile's first document are compared with
-the others in it.  Two documents that stay uncompared are already in the
-same component.
+every document is compared with the first of its tiles.  Documents of tiles
+that this doesn't connect look alike without being similar, as copies of a
+template do.  They are compared only if they share one of their rarest
+n-grams, which two similar sets always do.  Two documents that stay
+uncompared are already in the same component.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.common import ASCII_SPACE, slices, stage, text_or_empty
@@ -119,17 +120,43 @@ def _fingerprints(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     return docs.mapInArrow(scan, "doc_id long, n_shingles long, w1 long, w2 long, bits array<long>, tiles array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those ``a, b`` whose sets are similar enough, by intersecting the sorted sets."""
-    pairs = stage(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
+def _gram_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``doc_id, grams`` for the ids in ``wanted``: the sorted distinct n-grams as 64-bit hashes."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
             found = [shingles(text, size, hashes).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "grams"])
 
+    return docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, grams binary")
+
+
+def rare_grams(docs: DataFrame, wanted: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, gram``: of each document in ``wanted`` so many n-grams that a similar one shares one of them.
+
+    All sets are put in the same order, rare n-grams first.  Sets of which
+    one has n members and that share enough of them can't differ in all of
+    its first n - ceil(similarity * n) + 1.
+    """
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            sets = [np.frombuffer(grams, np.int64) for grams in batch["grams"].to_pylist()]
+            lengths = np.array([len(grams) for grams in sets])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(np.repeat(np.arange(len(sets)), lengths))), pa.array(np.concatenate(sets)),
+                 pa.array(np.repeat(lengths - (percent * lengths + 99) // 100 + 1, lengths))], ["doc_id", "gram", "first"])
+
+    grams = stage(_gram_sets(docs, wanted, size).mapInArrow(members, "doc_id long, gram long, first long"), "gram-members")
+    counts = stage(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram-counts")
+    order = Window.partitionBy("doc_id").orderBy("n", "gram")
+    return grams.join(counts, "gram").withColumn("rank", F.row_number().over(order)).where("rank <= first").select("doc_id", "gram")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those ``a, b`` whose sets are similar enough, by intersecting the sorted sets."""
+    pairs = stage(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keep = []
@@ -139,7 +166,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    grams = stage(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, grams binary"), "gram-sets")
+    grams = stage(_gram_sets(docs, wanted, size), "gram-sets")
     return pairs.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("one")), "a").join(
         grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("two")), "b").select(
             "a", "b", "one", "two").mapInArrow(compare, "a long, b long")
@@ -196,16 +223,18 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
             "tile", "doc_id", F.coalesce("doc_id_part", "doc_id").alias("part"),
             F.coalesce("lead_part", "lead").alias("lead_part")), "placed-tiles")
     open_tiles = placed.where("part != lead_part").select("tile").distinct()
-    placed = placed.join(open_tiles, "tile", "left_semi").join(sketch, "doc_id")
-    apart = placed.where("part != lead_part").select(
-        "tile", F.col("doc_id").alias("a"), F.col("part").alias("a_part"), F.col("sketch").alias("x"))
-    others = placed.select("tile", F.col("doc_id").alias("b"), F.col("part").alias("b_part"), "lead_part",
-                           F.col("sketch").alias("y"))
-    # Of two that are both apart from the lead, one comparison is enough.
-    rest = apart.join(others, (apart["tile"] == others["tile"]) & F.expr(
-        "a_part != b_part and (b_part = lead_part or a < b)") & possible).select("a", "b").distinct()
+    crowd = stage(placed.join(open_tiles, "tile", "left_semi").select("doc_id", "part").distinct(), "unconnected-documents")
+    rare = stage(rare_grams(texts, crowd, shingle_words, percent).join(crowd, "doc_id").join(sketch, "doc_id"), "rare-grams")
+    one = rare.select("gram", F.col("doc_id").alias("a"), F.col("part").alias("a_part"), F.col("sketch").alias("x"))
+    other = rare.select("gram", F.col("doc_id").alias("b"), F.col("part").alias("b_part"), F.col("sketch").alias("y"))
+    rest = one.join(other, (one["gram"] == other["gram"]) & F.expr("a_part != b_part and a < b") & possible).select(
+        "a", "b").distinct()
     more = _verified(rest, texts, shingle_words, percent)
 
-    found = connected_components(equal.unionByName(near).unionByName(more))
-    return prints.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    found = stage(connected_components(near.unionByName(more)), "components")
+    # A set's first document has its smallest id, so the component's smallest id is among them.
+    named = prints.select("doc_id", "n_shingles").join(
+        equal.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("first")), "doc_id", "left").withColumn(
+        "first", F.coalesce("first", "doc_id"))
+    return named.join(found, F.col("first") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))

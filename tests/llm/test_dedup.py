@@ -57,3 +57,11 @@ def test_bitmaps_of_documents_with_many_lines(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: tuple(r)[1:] for r in keep_lines(docs, line_keep_bitmaps(docs)).collect()}
     assert got == keep_plainly(texts)
+
+
+def test_an_id_with_two_texts_keeps_the_lines_of_both(spark):
+    line = "a line of boilerplate that is certainly longer than forty characters"
+    rows = [*((i, line) for i in range(5)), (3, f"only here\n{line}\nand here"), (3, line), (None, line), (4, "the last id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(r["kept_text"] for r in keep_lines(docs, line_keep_bitmaps(docs)).where("doc_id = 3 or doc_id = 4").collect())
+    assert got == ["", "", line, "only here\nand here", "the last id"]

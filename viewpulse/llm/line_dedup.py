@@ -29,18 +29,19 @@ def line_keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Lines are compared after stripping ASCII white space at both ends and
     lower-casing A-Z.  A line of at least ``min_chars`` characters that is
     in at least ``min_docs`` documents stays only in the document with the
-    largest id.  Returns ``doc_id`` and ``keep``, a map from the number of
+    largest id.  Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text,
+    as an id can come with several) and ``keep``, a map from the number of
     a 64-line word to its bits (bit i: line 64 * word + i stays); a word
     that is absent keeps all its lines.  Rows with a null id are ignored;
     rows that repeat an id count as one document.
     """
     lines = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("doc_id"),
+        F.col(id_column).alias("doc_id"), F.xxhash64(text_or_empty(text_column)).alias("text_hash"),
         F.posexplode(_lines(lower_ascii(text_or_empty(text_column)))).alias("position", "line"))
     keyed = lines.withColumn("line", F.btrim("line", F.lit(ASCII_SPACE))).where(
         F.length("line") >= min_chars)
     hashes = stage(keyed.select(
-        F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "doc_id", "position",
+        F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "doc_id", "text_hash", "position",
         F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard")), "line-hashes")
     in_order = Window.partitionBy("h1", "h2", "shard").orderBy(F.desc("doc_id"), "position")
     first_in_document = (
@@ -53,9 +54,9 @@ def line_keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: s
                      .where(F.col("documents") >= min_docs).select("h1", "h2", "keeper"), "repeated-lines")
     dropped = hashes.join(repeated, ["h1", "h2"]).where("doc_id < keeper")
     bit = F.expr(f"shiftleft(1L, position % {WORD_BITS})")
-    words = (dropped.groupBy("doc_id", F.expr(f"position div {WORD_BITS}").alias("word"))
+    words = (dropped.groupBy("doc_id", "text_hash", F.expr(f"position div {WORD_BITS}").alias("word"))
              .agg(F.bitwise_not(F.bit_or(bit)).alias("bits")))
-    return words.groupBy("doc_id").agg(
+    return words.groupBy("doc_id", "text_hash").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep"))
 
 
@@ -66,8 +67,8 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id",
     Returns ``doc_id, n_lines, n_dropped, kept_text``, one row per input
     row; a null text counts as one empty line.
     """
-    joined = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("body")).join(
-        bitmaps.hint("shuffle_hash"), "doc_id", "left")
+    joined = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("body")).withColumn(
+        "text_hash", F.xxhash64("body")).join(bitmaps.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
     stays = F.filter(_lines(F.col("body")), lambda line, i: F.coalesce(
         F.try_element_at(F.col("keep"), F.floor(i / WORD_BITS)).bitwiseAND(
             F.call_function("shiftleft", F.lit(1).cast("long"), i % WORD_BITS)) != 0, F.lit(True)))

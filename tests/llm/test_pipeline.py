@@ -1,9 +1,12 @@
 """The pipeline's stages on small made-up rows."""
 
+import glob
+
 import pytest
 
 import corpus_pipeline as pipeline
 from tests.llm.conftest import ODD_TEXTS
+from viewpulse.session import work_root
 
 
 def test_every_stage_takes_effect_and_keeps_the_rest(spark, tokenizer, tmp_path):
@@ -22,7 +25,9 @@ def test_every_stage_takes_effect_and_keeps_the_rest(spark, tokenizer, tmp_path)
     row = docs.where("doc_id = 6").first()
     assert row["text"] == "the [secret] is made up" and row["n_chars"] == len(row["text"])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before = set(glob.glob(f"{work_root(spark)}/viewpulse/*"))
     assert {r["doc_id"] for r in pipeline.run(spark, str(tmp_path)).collect()} == {2, 6, 7}
+    assert len(set(glob.glob(f"{work_root(spark)}/viewpulse/*")) - before) == 1  # only the result is left
 
 
 def test_documents_stay_when_none_has_a_label(spark):

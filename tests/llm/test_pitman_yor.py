@@ -71,12 +71,17 @@ def test_odd_texts(odd_docs):
 
 def test_seating_follows_the_restaurant():
     rng = np.random.default_rng(1)
-    opening, discount, customers = 3.0, 0.5, 400
+    others, likely, discount, customers = 6.0, 0.4, 0.5, 400
     plain = []
-    for _ in range(400):
-        tables = 1
-        for seated in range(1, customers):
-            tables += rng.random() * (opening + seated - discount * tables) < opening
-        plain.append(tables)
-    fast = pitman_yor.seat(np.full(4000, float(customers)), np.full(4000, opening), discount, rng)
-    assert abs(fast.mean() - np.mean(plain)) < 0.6
+    for _ in range(600):
+        tables = [1]  # the customers at each of the dish's tables
+        for _ in range(1, customers):
+            weights = [(others + discount * len(tables)) * likely, *(at - discount for at in tables)]
+            chosen = rng.choice(len(weights), p=np.array(weights) / sum(weights))
+            if chosen:
+                tables[chosen - 1] += 1
+            else:
+                tables.append(1)
+        plain.append(len(tables))
+    fast = pitman_yor.seat(np.full(4000, float(customers)), np.full(4000, others), np.full(4000, likely), discount, rng)
+    assert abs(fast.mean() - np.mean(plain)) < 4 * np.std(plain) / len(plain) ** 0.5

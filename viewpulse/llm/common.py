@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,39 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _PATHS[staged] = path
+    for scope in _SCOPES:
+        scope.append(path)
+    return staged
+
+
+# Where the tables are that this process staged, and the paths made within each open ``only_result``.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPES: list[list[str]] = []
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def remove_stage(staged: DataFrame) -> None:
+    """Delete a table that ``stage`` wrote, once nothing will read it any more."""
+    _remove(staged.sparkSession, _PATHS.pop(staged))
+
+
+@contextmanager
+def only_result(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, of all tables staged inside only the last is left: the result that the others led to."""
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+    for path in made[:-1]:
+        _remove(spark, path)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import ASCII_SPACE, slices, stage, text_or_empty
+from viewpulse.llm.common import ASCII_SPACE, remove_stage, slices, stage, text_or_empty
 
 BLOCK_TOKENS = 8_000_000
 SWEEPS, BURN_IN = 4, 1
@@ -114,21 +114,28 @@ def _number(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(number, BLOCK_ROWS)
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables after seating each dish's customers again, given the weight of opening one."""
+def seat(customers: np.ndarray, others: np.ndarray, likely: np.ndarray, discount: float,
+         rng: np.random.Generator) -> np.ndarray:
+    """Tables after seating each dish's customers again, one after the other.
+
+    ``others`` is the weight of a new table without the dish's own ones and
+    ``likely`` the parent's probability of the dish.  Every table that opens
+    makes the next one more likely.
+    """
     tables = np.ones(len(customers))
     for seated in range(1, ONE_BY_ONE):
         more = np.flatnonzero(customers > seated)
         if not len(more):
             return tables
-        weight = opening[more]
+        weight = (others[more] + discount * tables[more]) * likely[more]
         tables[more] += rng.random(len(more)) * (weight + seated - discount * tables[more]) < weight
     here = np.flatnonzero(customers > ONE_BY_ONE)
     seated = np.full(len(here), float(ONE_BY_ONE))
     while len(here):
         taken = discount * tables[here]
-        # Chance that no table opens until n are seated: ((seated - taken) / (n - taken)) ** opening.
-        wait = np.minimum(-np.log1p(-rng.random(len(here))) / opening[here], 60.0)
+        # Chance that no table opens until n are seated: ((seated - taken) / (n - taken)) ** weight.
+        weight = (others[here] + taken) * likely[here]
+        wait = np.minimum(-np.log1p(-rng.random(len(here))) / weight, 60.0)
         seated = np.maximum(np.ceil(taken + (seated - taken) * np.exp(wait)), seated + 1)
         stay = seated <= customers[here]
         here, seated = here[stay], seated[stay]
@@ -137,12 +144,13 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
 
 
 def _seated(rows: DataFrame, discount: float, sweep: int) -> DataFrame:
-    """``rows`` with the ``tables`` that its ``customers`` take, given ``opening``, the weight of a new one."""
+    """``rows`` with the ``tables`` that its ``customers`` take, given the weight of ``others`` and how ``likely`` the dish is."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
         for batch in batches:
-            tables = seat(batch["customers"].to_numpy().astype(float), batch["opening"].to_numpy(), discount, rng)
+            tables = seat(batch["customers"].to_numpy().astype(float), batch["others"].to_numpy(), batch["likely"].to_numpy(),
+                          discount, rng)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables.astype(np.int64))], [*batch.schema.names, "tables"])
 
     kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
@@ -176,9 +184,9 @@ def _by_word(pairs: DataFrame) -> DataFrame:
 def _learn(pairs: DataFrame) -> tuple[DataFrame, DataFrame, list[Shared], int]:
     """Run the sweeps over ``context, hash, customers``.
 
-    Returns each word's ``known, likely, opening`` and each pair's
-    ``seats``, averaged over the kept sweeps, the parent restaurant after
-    each of those, and the number of tokens.
+    Returns each word's ``known`` and, for each kept sweep, ``likely`` and
+    ``opening``; each pair's ``seats``, averaged over those sweeps; the
+    parent restaurant after each of them, and the number of tokens.
     """
     ones, twos = pairs.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
     # The usual estimate of the discount from how many counts are 1 and 2.
@@ -187,7 +195,8 @@ def _learn(pairs: DataFrame) -> tuple[DataFrame, DataFrame, list[Shared], int]:
     words = stage(_by_word(one_each).withColumn("own", F.lit(1).cast("long")), "word-seats")
     # A single customer always has one table, so only the others are seated again.
     alone = stage(_by_word(one_each.where("customers = 1")), "single-seats")
-    several = pairs.where("customers > 1").withColumn("kept", F.lit(0).cast("long"))
+    several = pairs.where("customers > 1").withColumns({
+        "kept": F.lit(0).cast("long"), "tables": F.lit(1).cast("long")})
 
     def shared_by(words: DataFrame) -> tuple[Shared, int]:
         size, tokens, customers, tables = words.agg(F.count(F.lit(1)), *(F.sum(c) for c in ("known", "above", "own"))).first()
@@ -196,41 +205,53 @@ def _learn(pairs: DataFrame) -> tuple[DataFrame, DataFrame, list[Shared], int]:
     shared, tokens = shared_by(words)
     after, models = [], []
     for sweep in range(SWEEPS):
-        inside = words.select(F.col("hash").alias("context"), (STRENGTH + discount * F.col("inside")).alias("weight"))
-        likely = words.select("hash", shared.likely(F.col("above"), F.col("own")).alias("likely"))
-        asked = several.join(inside, "context").join(likely, "hash").select(
-            "context", "hash", "customers", "kept", (F.col("weight") * F.col("likely")).alias("opening"))
-        seated = stage(_seated(asked, discount, 2 * sweep).select(
-            "context", "hash", "customers", "tables",
-            (F.col("kept") + (F.col("tables") if sweep >= BURN_IN else 0)).alias("kept")), "pair-seats")
-        several = seated.drop("tables")
-        parent = _by_word(seated).union(alone).groupBy("hash").agg(
+        inside = words.select(F.col("hash").alias("context"), "inside")
+        parent = words.select("hash", "above", "own")
+        # A dish is seated given all the others, so its own tables are taken out of both restaurants first.
+        own = F.least(F.col("own"), F.greatest(F.col("above") - F.col("tables"), F.lit(0)))
+        asked = several.join(inside, "context").join(parent, "hash").select(
+            "context", "hash", "customers", "kept", (STRENGTH + discount * (F.col("inside") - F.col("tables"))).alias("others"),
+            shared.likely(F.col("above") - F.col("tables"), own).alias("likely"))
+        before = several
+        several = stage(_seated(asked, discount, 2 * sweep).select(
+            "context", "hash", "customers", (F.col("kept") + (F.col("tables") if sweep >= BURN_IN else 0)).alias("kept"),
+            "tables"), "pair-seats")
+        if sweep:
+            remove_stage(before)
+        parent = _by_word(several).union(alone).groupBy("hash").agg(
             *(F.sum(name).alias(name) for name in ("known", "inside", "above")))
-        weight = (STRENGTH + discount * shared.tables) * shared.base()
-        words = stage(_seated(parent.withColumn("customers", F.col("above")).withColumn("opening", F.lit(weight)), discount,
-                              2 * sweep + 1).select("hash", "known", "inside", "above", F.col("tables").alias("own")), "word-seats")
+        words = stage(_seated(parent.withColumns({
+            "customers": F.col("above"), "others": F.lit(STRENGTH + discount * shared.tables) - discount, "likely": F.lit(shared.base())}),
+            discount, 2 * sweep + 1).select("hash", "known", "inside", "above", F.col("tables").alias("own")), "word-seats")
         shared, _ = shared_by(words)
         if sweep >= BURN_IN:
             after.append(shared)
-            models.append(words.select("hash", "known", shared.likely(F.col("above"), F.col("own")).alias("likely"),
+            models.append(words.select("hash", "known", F.lit(sweep).alias("sweep"),
+                                       shared.likely(F.col("above"), F.col("own")).alias("likely"),
                                        (STRENGTH + discount * F.col("inside")).alias("opening")))
     model = models[0]
     for other in models[1:]:
         model = model.union(other)
     seats = several.select("context", "hash", (F.col("customers") - discount / len(after) * F.col("kept")).alias("seats")).union(
         pairs.where("customers = 1").select("context", "hash", F.lit(1.0 - discount).alias("seats")))
-    return (model.groupBy("hash").agg(F.first("known").alias("known"), F.avg("likely").alias("likely"), F.avg("opening").alias("opening")),
-            seats, after, tokens)
+    in_order = F.array_sort(F.collect_list(F.struct("sweep", "likely", "opening")))
+    model = model.groupBy("hash").agg(F.first("known").alias("known"), in_order.alias("sweeps")).select(
+        "hash", "known", "sweeps.likely", "sweeps.opening")
+    return model, seats, after, tokens
 
 
-def _score_block(documents: pa.Table, answers: pa.Table, unseen: float, words: int, total: int) -> pa.Table:
-    """Score one block's documents with the model rows of its words and pairs."""
+def _score_block(documents: pa.Table, answers: pa.Table, unseen: np.ndarray, words: int, total: int) -> pa.Table:
+    """Score one block's documents with the model rows of its words and pairs.
+
+    ``unseen`` is the probability of a new word after each kept sweep.
+    """
     own = answers.filter(pc.is_null(answers["before"]))
-    number = own["word"].to_numpy()
-    known, likely, opening = np.zeros(len(own)), np.full(len(own), unseen), np.full(len(own), STRENGTH)
+    number, found = own["word"].to_numpy(), own.filter(pc.is_valid(own["known"]))
+    known, likely, opening = np.zeros(len(own)), np.tile(unseen, (len(own), 1)), np.full((len(own), len(unseen)), STRENGTH)
     known[number] = own["known"].fill_null(0).to_numpy()
-    likely[number] = own["likely"].fill_null(unseen).to_numpy()
-    opening[number] = own["opening"].fill_null(STRENGTH).to_numpy()
+    for table, name in ((likely, "likely"), (opening, "opening")):
+        values = pc.list_flatten(found[name]).to_numpy()
+        table[found["word"].to_numpy()] = values.reshape(-1, len(unseen))
     pairs = answers.select(["before", "word", "seats"]).filter(pc.is_valid(answers["before"]))
     keys = pairs["before"].to_numpy().astype(np.int64) << 32 | pairs["word"].to_numpy()
     order = np.argsort(keys)
@@ -243,7 +264,7 @@ def _score_block(documents: pa.Table, answers: pa.Table, unseen: float, words: i
         asked = pair_keys(tokens)
         before, at = asked >> 32, np.searchsorted(keys, asked)
         taken = np.where(keys[at] == asked, seats[at], 0.0)
-        odds = (taken + opening[before] * likely[tokens]) / (STRENGTH + known[before])
+        odds = (taken + (opening[before] * likely[tokens]).mean(axis=1)) / (STRENGTH + known[before])
         rows.append((len(tokens), int((known[tokens] > 0).sum()), total, float(single[tokens].sum()),
                      float(np.log10(odds).sum())))
     names = [field.split()[0] for field in SCORES.split(", ")]
@@ -268,7 +289,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     asked = blocks.where("before is not null").select(F.col("block").alias("of_block"), "before", "word", "context", "hash", "count")
     pairs = stage(asked.where("count > 0").groupBy("context", "hash").agg(F.sum("count").alias("customers")), "pair-counts")
     model, seats, after, total = _learn(pairs)
-    unseen, words = float(np.mean([shared.likely(0.0, 0.0) for shared in after])), after[0].words
+    unseen, words = np.array([shared.likely(0.0, 0.0) for shared in after]), after[0].words
     own = blocks.where("hash is not null and before is null").select(F.col("block").alias("of_block"), "word", "hash")
     answers = own.join(model, "hash", "left").select("of_block", "word", "known", "likely", "opening").unionByName(
         asked.join(seats, ["context", "hash"]).select("of_block", "before", "word", F.col("seats").cast("float").alias("seats")),

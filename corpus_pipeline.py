@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import read_collection, stage
+from viewpulse.llm.common import only_result, read_collection, remove_stage, stage
 from viewpulse.llm.exact_dedup import exact_duplicates
 from viewpulse.llm.language import UNDETERMINED, add_languages, learn_languages
 from viewpulse.llm.packing import pack_documents
@@ -89,8 +89,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's output is written and read again."""
+    """Apply all stages to ``documents``; each one's output is written and read again.
+
+    What a stage wrote on the way is removed, and its input with the next
+    one's output, so at most two copies of the texts are kept.
+    """
     docs = read_collection(spark, root, "documents")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, root), f"pipeline-{name}")
+    for number, (name, function) in enumerate(STAGES):
+        before = docs
+        with only_result(spark):
+            docs = stage(function(spark, before, root), f"pipeline-{name}")
+        if number:
+            remove_stage(before)
     return docs

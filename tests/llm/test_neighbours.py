@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from viewpulse.llm import neighbours
 from viewpulse.llm.neighbours import search
 
 
@@ -29,6 +30,15 @@ def test_recall_on_clustered_vectors(spark):
     assert got[0] == want[0] == [3, 6, 9, 12, 15]
 
 
+def test_a_query_in_a_nearly_empty_part_finds_enough(spark, monkeypatch):
+    # The classifier tells the two directions apart for certain; one of them has two vectors.
+    monkeypatch.setattr(neighbours, "learn_partitions", lambda vectors, parts: neighbours.Partitions(1000 * np.eye(2), np.zeros(2)))
+    rows = [(0, [0.0, 1.0]), (1, [0.1, 1.0]), *((n, [1.0, n / 100]) for n in range(2, 30))]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(docs, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 29, 28, 27, 26]
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 3.0]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [nan, 1.0]),

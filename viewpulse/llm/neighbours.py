@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.common import slices, stage
 
-# Vectors that the partitions are learned from, and their neighbours in the graph.
+# Vectors that up to 128 parts are learned from (64 for each further one), and their neighbours in the graph.
 SAMPLE = 8192
 GRAPH_DEGREE = 10
 # Most vectors, and most queries, that one task compares at a time.
 BLOCK = 4096
+# The table is cut into parts of about this many vectors, within these numbers of parts.
+PART_SIZE = 16_384
+FEWEST_PARTS, MOST_PARTS = 64, 512
 
 
 class Partitions(NamedTuple):
@@ -137,15 +140,18 @@ def nearest(queries: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np
                 yield int(queries[0][n]), int(ids[chosen[at]]), float(exact[at])
 
 
-def search(vectors: DataFrame, is_query: Column, count: int = 5, parts: int = 64, coverage: float = 0.997,
+def search(vectors: DataFrame, is_query: Column, count: int = 5, parts: int | None = None, coverage: float = 0.997,
            id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest other rows of each query row.
 
     ``is_query`` is a condition on ``vec_id``.  A query visits its most
     probable parts until their probabilities add up to ``coverage``: few
     when the vectors form clusters, most when they are spread evenly, as
-    nothing short of that finds nine in ten neighbours then.  Nearness is the cosine in
-    double precision.  Vectors that are null, empty, zero or hold a null or
+    nothing short of that finds nine in ten neighbours then.  A query whose
+    parts hold too few vectors visits them all.  Unless ``parts`` is given,
+    their number grows with the table, up to ``MOST_PARTS``, and with it the
+    sample that they are learned from.  Nearness is the cosine in double
+    precision.  Vectors that are null, empty, zero or hold a null or
     non-finite component take no part, nor do those whose length isn't the
     most common one of the sample.  Ids are taken to be unique.
     """
@@ -153,7 +159,8 @@ def search(vectors: DataFrame, is_query: Column, count: int = 5, parts: int = 64
     usable = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                             F.col(vector_column).cast("array<double>").alias("vector")).where(
                                 F.col("vec_id").isNotNull() & _usable(F.col("vector")))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"]
+    parts = parts or min(MOST_PARTS, max(FEWEST_PARTS, usable.count() // PART_SIZE))
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, 64 * parts)).select("vector").toArrow()["vector"]
     lengths = sample.combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
     size = int(np.bincount(lengths).argmax()) if len(lengths) else 1
     learned = learn_partitions(_matrix(sample.filter(pa.array(lengths == size))), parts) if len(lengths) else Partitions(
@@ -169,8 +176,15 @@ def search(vectors: DataFrame, is_query: Column, count: int = 5, parts: int = 64
     placed = stage(usable.where(F.size("vector") == size).mapInArrow(
         place, "vec_id long, vector array<double>, parts array<int>"), "placed-vectors")
     held = placed.select(F.col("parts")[0].alias("part"), "vec_id", "vector")
-    asked = placed.where(is_query).select(F.explode("parts").alias("part"), F.col("vec_id").alias("query_id"),
-                                            F.col("vector").alias("asked"))
+    # One number per part.
+    sizes = [0] * learned.weights.shape[1]
+    for row in held.groupBy("part").count().collect():
+        sizes[row["part"]] = row["count"]
+    known = F.array(*map(F.lit, sizes))
+    enough = F.aggregate("parts", F.lit(0), lambda total, part: total + F.get(known, part).cast("int")) > count
+    visited = F.when(enough, F.col("parts")).otherwise(F.array(*map(F.lit, range(len(sizes)))))
+    asked = placed.where(is_query).select(F.explode(visited).alias("part"), F.col("vec_id").alias("query_id"),
+                                          F.col("vector").alias("asked"))
     # One row per part: how many blocks its vectors and its queries need.
     blocks = F.broadcast(held.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("rows")).join(
         asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("columns")), "part"))

@@ -19,6 +19,8 @@ from viewpulse.plans.topic import DECODED_TOPIC_SQL
 CASES = {
     "title_versions": (titles.title_versions, titles.TITLE_VERSIONS_SQL),
     "chart_run_growth": (growth.chart_run_growth, growth.CHART_RUN_GROWTH_SQL),
+    "poll_snapshots": (growth.poll_snapshots, growth.POLL_SNAPSHOTS_SQL),
+    "message_chart_runs": (growth.message_chart_runs, growth.MESSAGE_CHART_RUNS_SQL),
     "history_lookup": (lookup.history_lookup, lookup.HISTORY_LOOKUP_SQL),
     "engagement_cube": (reports.engagement_cube, reports.ENGAGEMENT_CUBE_SQL),
 }

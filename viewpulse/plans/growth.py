@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewpulse.functions.json_fields import field_value, json_text
 from viewpulse.operators.decode import decode_messages
 from viewpulse.operators.dedup import distinct_messages
 from viewpulse.operators.history import without_replays
+from viewpulse.operators.ingest import chart_items, item_values
+from viewpulse.plans.polls import ITEMS_SQL
 from viewpulse.plans.topic import DECODED_TOPIC_SQL
 from viewpulse.plans.trends import CHART_RUNS_SQL, numbered_charts, runs_on_chart
 from viewpulse.session import use_utc
@@ -74,6 +77,54 @@ def chart_run_growth(spark: SparkSession, root: str) -> DataFrame:
     return growth_of_runs(read_table(spark, root, "trending_polls"), read_table(spark, root, "topic_records"))
 
 
+def snapshots_at_polls(polls: DataFrame, records: DataFrame) -> DataFrame:
+    """Each polled chart item with the video's last message before the poll that has a view count.
+
+    ``views_since`` is what the chart shows beyond that message.  Items
+    without an id that is text are left out; the message's columns are null
+    if there was none yet.
+    """
+    item = item_values(F.col("item"))
+    items = chart_items(polls).select("poll_id", F.col("item_index").cast("int").alias("item_index"), F.col("polled_at").alias("at"),
+                                      json_text(field_value(F.col("item"), "id")).alias("id"), item["view_count"].alias("views"))
+    messages = decode_messages(records).select("id", "event_time", "view_count", F.struct("partition", "offset").alias("last")).where(
+        F.col("id").isNotNull() & F.col("event_time").isNotNull())
+    return state_before(items.where("id != ''"), messages).select(
+        "poll_id", "item_index", "id", F.col("at").alias("polled_at"), "views", F.col("seen.event_time").alias("message_time"),
+        F.col("seen.view_count").alias("message_views"), F.try_subtract("views", "seen.view_count").alias("views_since"))
+
+
+def poll_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """How far the topic had come for each chart item when it was polled."""
+    use_utc(spark)
+    return snapshots_at_polls(read_table(spark, root, "trending_polls"), read_table(spark, root, "topic_records"))
+
+
+def runs_of_messages(polls: DataFrame, records: DataFrame) -> DataFrame:
+    """Each topic record with the chart run of its video that it was sent in; nulls if it was in none.
+
+    A video on the charts of several regions gives a row for each.  Runs are
+    cut into hours, so a record is compared only with the runs of its hour.
+    """
+    messages = decode_messages(records).select("partition", "offset", "id", "event_time").withColumn(
+        "hour", F.date_trunc("hour", "event_time"))
+    newest = messages.agg(F.max("event_time")).scalar()
+    runs = runs_with_end(polls).select("region", "id", "first_poll_id", "entered_at", "left_at")
+    until = F.greatest(F.coalesce("left_at", newest), F.col("entered_at"))
+    hours = F.sequence(F.date_trunc("hour", "entered_at"), F.date_trunc("hour", until), F.expr("INTERVAL 1 HOUR"))
+    # From a table, the join can be split where a video has very many records in an hour.
+    spans = runs.withColumn("hour", F.explode(hours)).withColumnsRenamed({"id": "run_id", "hour": "run_hour"}).checkpoint()
+    inside = (F.col("id") == F.col("run_id")) & (F.col("hour") == F.col("run_hour")) & (
+        F.col("event_time") >= F.col("entered_at")) & (F.col("left_at").isNull() | (F.col("event_time") < F.col("left_at")))
+    return messages.join(spans, inside, "left").select("partition", "offset", "id", "event_time", "region", "first_poll_id")
+
+
+def message_chart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Which stay on the chart each message belongs to."""
+    use_utc(spark)
+    return runs_of_messages(read_table(spark, root, "trending_polls"), read_table(spark, root, "topic_records"))
+
+
 def forecast_views(history: DataFrame, days: int = 7) -> DataFrame:
     """Views of the newest ``days``, predicted from the snapshots before them: ``seq, id, predicted_views``.
 
@@ -102,8 +153,7 @@ def view_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 # --- The same result in DuckDB -------------------------------------------
 
-CHART_RUN_GROWTH_SQL = f"""
-WITH runs AS ({CHART_RUNS_SQL}), {DECODED_TOPIC_SQL},
+_SPANS_SQL = f"""runs AS ({CHART_RUNS_SQL}), {DECODED_TOPIC_SQL},
 named AS (SELECT * FROM runs AS r(region, id, first_poll_id, last_poll_id, entered_at, last_seen_at, polls, best_position)),
 charts AS (
   SELECT region, poll_id, lead(polled_at) OVER (PARTITION BY region ORDER BY polled_at, poll_id) AS left_at
@@ -114,7 +164,32 @@ charts AS (
 spans AS (
   SELECT n.region, n.id, n.first_poll_id, n.entered_at, c.left_at
   FROM named n JOIN charts c ON c.region = n.region AND c.poll_id = n.last_poll_id
+)"""
+
+MESSAGE_CHART_RUNS_SQL = f"""
+WITH {_SPANS_SQL}
+SELECT d."partition", d."offset", d.id, d.event_time, s.region, s.first_poll_id
+FROM decoded d LEFT JOIN spans s ON s.id = d.id AND d.event_time >= s.entered_at AND (s.left_at IS NULL OR d.event_time < s.left_at)
+"""
+
+POLL_SNAPSHOTS_SQL = f"""
+WITH {DECODED_TOPIC_SQL}, {ITEMS_SQL},
+listed AS (
+  SELECT c.poll_id, CAST(c.item_index AS INTEGER) AS item_index, c.id, c.polled_at, c.view_count AS views
+  FROM counted c JOIN items i USING (poll_id, item_index) WHERE json_type(i.item, '$.id') = 'VARCHAR' AND c.id <> ''
 ),
+matched AS (
+  SELECT l.poll_id, l.item_index, l.id, l.polled_at, l.views,
+         last(struct_pack(d.event_time, d.view_count) ORDER BY d.event_time, d."partition", d."offset")
+           FILTER (WHERE d.event_time IS NOT NULL) AS seen
+  FROM listed l LEFT JOIN decoded d ON d.id = l.id AND d.event_time < l.polled_at AND d.view_count <> 0 GROUP BY ALL
+)
+SELECT poll_id, item_index, id, polled_at, views, seen.event_time, seen.view_count, try_cast(views::HUGEINT - seen.view_count AS BIGINT)
+FROM matched
+"""
+
+CHART_RUN_GROWTH_SQL = f"""
+WITH {_SPANS_SQL},
 messages AS (
   SELECT t."value", d.id, d.event_time AS at, d.view_count AS views, (d."partition", d."offset") AS place
   FROM decoded d JOIN topic_records t USING ("partition", "offset") WHERE d.id IS NOT NULL AND d.event_time IS NOT NULL

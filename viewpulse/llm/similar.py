@@ -78,15 +78,24 @@ def signature(values: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
-def tile_keys(values: np.ndarray, keys: int, band: int) -> np.ndarray:
-    """Keys from the smallest hashes under many orders, joined with the size band."""
-    orders = _mix(np.arange(1, keys * ROWS + 1, dtype=np.uint64))
-    lowest = np.full(len(orders), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(values), 2048):
-        part = (values[start:start + 2048, None] ^ orders) * np.uint64(0x9E3779B97F4A7C15)
-        lowest = np.minimum(lowest, (part ^ (part >> np.uint64(32))).min(axis=0))
-    total = _mix(np.arange(keys, dtype=np.uint64) + np.uint64(band << 16))
-    for row in lowest.reshape(keys, ROWS).T:
+def smallest_hashes(values: np.ndarray, orders: int) -> np.ndarray:
+    """The smallest hash of a set of hashes under each of many orders.
+
+    An order multiplies the upper halves of the hashes, which are spread
+    evenly already, by an odd number of its own.
+    """
+    factors = (_mix(np.arange(1, orders + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    upper, lowest = (values >> np.uint64(32)).astype(np.uint32), np.full(orders, np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(upper), 4096):
+        np.minimum(lowest, np.multiply.outer(factors, upper[start:start + 4096]).min(axis=1), out=lowest)
+    return lowest
+
+
+def tile_keys(lowest: np.ndarray, band: int) -> np.ndarray:
+    """Keys of ``ROWS`` smallest hashes each, joined with the size band."""
+    rows = lowest.astype(np.uint64).reshape(-1, ROWS)
+    total = _mix(np.arange(len(rows), dtype=np.uint64) + np.uint64(band << 16))
+    for row in rows.T:
         total = _mix(total * np.uint64(31) + row)
     return total.view(np.int64)
 
@@ -110,7 +119,8 @@ def _fingerprints(docs: DataFrame, size: int, similarity: float) -> DataFrame:
                     rows.append((0, 0, 0, [], []))
                     continue
                 whole = [int(_mix(values + np.uint64(n)).sum(dtype=np.uint64).view(np.int64)) for n in (1, 2)]
-                tiles = np.concatenate([tile_keys(values, keys, b) for b in size_bands(len(values), similarity)])
+                lowest = smallest_hashes(values, keys * ROWS)
+                tiles = np.concatenate([tile_keys(lowest, b) for b in size_bands(len(values), similarity)])
                 rows.append((len(values), *whole, signature(values), tiles))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,6 @@ uncompared are already in the same component.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import ASCII_SPACE, slices, stage, text_or_empty
+from viewpulse.llm.common import slices, stage, text_or_empty
 from viewpulse.llm.components import connected_components
 
-_LOWER = {c: c + 32 for c in range(65, 91)}
-_WORD = re.compile(f"[^{ASCII_SPACE}]+")
 SIGNATURE_WORDS = 8
 # Smallest hashes that make one tile key, and the chance that a similar pair has no common key.
 ROWS = 5
@@ -50,17 +47,17 @@ def _mix(values: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes of words, kept for the next text."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         import xxhash
         if len(self) > 300_000:
             self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode())
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found
 
 
 def shingles(text: str, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words; fewer words make one run."""
-    words = _WORD.findall(text.translate(_LOWER) if not text.isascii() else text.lower())
+    words = text.encode().lower().split()  # of bytes, both know ASCII only
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     if not len(codes):
         return codes

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse import schemas
-from viewpulse.sources.tables import read_if_present, table_path
+from viewpulse.sources.tables import path_exists, read_if_present, table_path
 from viewpulse.sources.versioned import VersionedTable
 
 WAREHOUSE_SCHEMAS = {name: schemas.TABLES[name] for name in schemas.WAREHOUSE_TABLES}
@@ -33,9 +33,14 @@ class Warehouse:
     def _replaced(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/replaced/{name}", WAREHOUSE_SCHEMAS[name])
 
+    def _version(self, name: str) -> str | None:
+        """The version that replaced the table last; None if it never was replaced."""
+        replaced = self._replaced(name)
+        return replaced.version() if path_exists(self.spark, replaced.root) else None
+
     def _loads(self, name: str) -> str:
         """The folder of the loads since the table was last replaced."""
-        version = self._replaced(name).version()
+        version = self._version(name)
         return f"{self.root}/{name}" if version is None else f"{self.root}/since/{name}/{version}"
 
     def create(self) -> None:
@@ -48,9 +53,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         schema = WAREHOUSE_SCHEMAS[name]
         parts = [read_if_present(self.spark, f"{self._loads(name)}/*", schema)]
-        replaced = self._replaced(name).read()
-        if replaced is not None:
-            parts.append(replaced)
+        if self._version(name) is not None:
+            parts.append(self._replaced(name).read())
         elif self.base is not None:
             parts.append(read_if_present(self.spark, table_path(self.base, name), schema))
         found = [p for p in parts if p is not None]

@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,35 @@ MAX_KNOWN = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+class Table(NamedTuple):
+    """Known words or n-grams: their sorted hashes, and the row of ``scores`` that the first of them has."""
+    hashes: np.ndarray
+    first: int
+
+    def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``texts`` are known, and the rows of those."""
+        asked = _hashes(texts)
+        at = np.minimum(np.searchsorted(self.hashes, asked), len(self.hashes) - 1)
+        known = np.flatnonzero(self.hashes[at] == asked) if len(self.hashes) else np.zeros(0, np.int64)
+        return known, self.first + at[known]
+
+
+def _hashes(texts: list[str]) -> np.ndarray:
+    import xxhash
+    return np.fromiter((xxhash.xxh3_64_intdigest(text.encode()) for text in texts), np.uint64, len(texts))
+
+
 class LanguageModel:
     """Word and n-gram log frequencies: one row of ``scores`` each, one column per language.
 
-    Row 0 is all zeros, for words of which nothing is known.
+    It is kept in arrays, as every Python worker holds a copy of it.
     """
 
     def __init__(self, counts: dict[str, dict[str, int]]):
         self.languages = sorted(counts)
-        self.scores = np.zeros((1, len(self.languages)), np.float32)
+        self.scores = np.zeros((0, len(self.languages)), np.float32)
         self.words = self._learn([counts[lang] for lang in self.languages])
-        self.grams: dict[str, int] = {}
+        self.grams: dict[int, Table] = {}
         for n in range(1, LONGEST + 1):
             tables = []
             for lang in self.languages:
@@ -46,39 +65,45 @@ class LanguageModel:
                     for gram in self._split(word, n):
                         grams[gram] += count
                 tables.append(grams)
-            self.grams |= self._learn(tables)
-
-    def _learn(self, tables: list[dict[str, int]]) -> dict[str, int]:
-        """Append add-one log frequencies of everything in any table; the row of each."""
-        seen = sorted(set().union(*tables))
-        found = np.array([[table.get(x, 0) for x in seen] for table in tables], np.float64).reshape(len(tables), len(seen))
+            self.grams[n] = self._learn(tables)
+
+    def _learn(self, tables: list[dict[str, int]]) -> Table:
+        """Append add-one log frequencies of everything in any table, in the order of the hashes."""
+        seen = list(set().union(*tables))
+        hashes = _hashes(seen)
+        order = np.argsort(hashes)
+        found = np.array([[table.get(x, 0) for x in seen] for table in tables], np.float64).reshape(len(tables), len(seen))[:, order]
         totals = found.sum(axis=1, keepdims=True) + len(seen) + 1
         first = len(self.scores)
         self.scores = np.concatenate([self.scores, np.log((found + 1) / totals).T.astype(np.float32)])
-        return {x: first + i for i, x in enumerate(seen)}
+        return Table(hashes[order], first)
 
     @staticmethod
     def _split(word: str, n: int) -> list[str]:
         padded = f"^{word}$" if n > 1 else word
         return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
-    def _rows(self, word: str) -> list[int]:
-        """The row of a known word, else those of its longest known n-grams."""
-        if word in self.words:
-            return [self.words[word]]
-        for n in range(LONGEST, 0, -1):
-            known = [self.grams[gram] for gram in self._split(word, n) if gram in self.grams]
-            if known:
-                return known
-        return [0]
-
     def score(self, words: list[str]) -> np.ndarray:
-        """A row for each of ``words``: its log score in each language."""
-        rows = [self._rows(word) for word in words]
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        starts = np.cumsum(sizes) - sizes
-        flat = np.fromiter(chain.from_iterable(rows), np.int64, int(sizes.sum()))
-        return np.add.reduceat(self.scores[flat], starts, axis=0) / sizes[:, None].astype(np.float32)
+        """A row for each of ``words``: its log score in each language.
+
+        An unknown word has the mean score of its longest known n-grams, and
+        zeros if nothing of it is known.
+        """
+        total = np.zeros((len(words), len(self.languages)), np.float32)
+        known, rows = self.words.find(words)
+        total[known] = self.scores[rows]
+        left = np.setdiff1d(np.arange(len(words)), known)
+        for n in range(LONGEST, 0, -1):
+            grams = [self._split(words[i], n) for i in left]
+            owner = np.repeat(np.arange(len(left)), [len(own) for own in grams])
+            known, rows = self.grams[n].find(list(chain.from_iterable(grams)))
+            if len(known):
+                found, starts, counts = np.unique(owner[known], return_index=True, return_counts=True)
+                total[left[found]] = np.add.reduceat(self.scores[rows], starts, axis=0) / counts[:, None].astype(np.float32)
+                left = np.delete(left, found)
+            if not len(left):
+                break
+        return total
 
 
 def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from viewpulse import schemas
+from viewpulse.plans.growth import snapshots_at_polls
 from viewpulse.streaming.alerts import unreported_items
 
 T0 = dt.datetime(2026, 3, 1)
@@ -25,7 +26,7 @@ def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
 
 
-@pytest.mark.parametrize("report", [unreported_items])
+@pytest.mark.parametrize("report", [snapshots_at_polls, unreported_items])
 def test_no_filter_parses_json(tables, report):
     assert not [line for line in plan_of(report(*tables)) if " Filter " in f" {line.lstrip(' :+-')}" and "parseJson" in line]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewpulse.functions.json_fields import field_value, json_text
+from viewpulse.functions.json_fields import computed_once, field_value, json_text
 from viewpulse.operators.decode import decode_messages
 from viewpulse.operators.dedup import distinct_messages
 from viewpulse.operators.history import without_replays
@@ -13,7 +13,7 @@ from viewpulse.operators.ingest import chart_items, item_values
 from viewpulse.plans.polls import ITEMS_SQL
 from viewpulse.plans.topic import DECODED_TOPIC_SQL
 from viewpulse.plans.trends import CHART_RUNS_SQL, numbered_charts, runs_on_chart
-from viewpulse.session import use_utc
+from viewpulse.session import use_utc, work_root
 from viewpulse.sources.tables import read_table
 
 # A moment after every message, for runs that are still going on.
@@ -38,7 +38,9 @@ def state_before(moments: DataFrame, messages: DataFrame) -> DataFrame:
     columns = [name for name in moments.columns if name != "id" and name != "at"]
     marks = moments.select("id", "at", F.lit(0).alias("sends"), F.struct(*columns).alias("moment"))
     sends = messages.select("id", F.col("event_time").alias("at"), F.lit(1).alias("sends"), counted.alias("view"))
-    timeline = marks.unionByName(sends, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at"))
+    work_root(moments.sparkSession)
+    # Both steps below start from a table, so that no message is decoded twice.
+    timeline = marks.unionByName(sends, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at")).checkpoint()
 
     hours = timeline.groupBy("id", "hour").agg(F.sum("sends").alias("sends"), F.max("view").alias("view"))
     earlier = Window.partitionBy("id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,7 +89,8 @@ def snapshots_at_polls(polls: DataFrame, records: DataFrame) -> DataFrame:
     item = item_values(F.col("item"))
     items = chart_items(polls).select("poll_id", F.col("item_index").cast("int").alias("item_index"), F.col("polled_at").alias("at"),
                                       json_text(field_value(F.col("item"), "id")).alias("id"), item["view_count"].alias("views"))
-    messages = decode_messages(records).select("id", "event_time", "view_count", F.struct("partition", "offset").alias("last")).where(
+    messages = computed_once(decode_messages(records).select(
+        "id", "event_time", "view_count", F.struct("partition", "offset").alias("last"))).where(
         F.col("id").isNotNull() & F.col("event_time").isNotNull())
     return state_before(items.where("id != ''"), messages).select(
         "poll_id", "item_index", "id", F.col("at").alias("polled_at"), "views", F.col("seen.event_time").alias("message_time"),

@@ -4,12 +4,14 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
 from viewpulse.llm import pitman_yor
+from viewpulse.session import work_root
 
 
 def tokens_of(text):
@@ -62,6 +64,29 @@ def test_every_word_is_a_context_of_its_own(spark):
     assert sum(r["score"] for r in rows) > sum(r["score"] for r in wrong) + 20 * len(rows)
 
 
+def test_tables_are_smaller_than_the_texts_and_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(9)
+    words = [f"word{n}" for n in range(20_000)]
+    weights = [1 / (n + 10) for n in range(20_000)]
+    texts = {i: " ".join(rng.choices(words, weights, k=200)) for i in range(1500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    work = Path(work_root(spark), "viewpulse")
+    before, scores = set(work.glob("*")), []
+    for partitions in (1, 5):
+        rows = pitman_yor.score_texts(docs.repartition(partitions), F.col("doc_id") % 10 != 0).orderBy("doc_id").collect()
+        scores.append(np.array([r["score"] for r in rows]))
+        written = sum(part.stat().st_size for table in set(work.glob("*")) - before for part in table.glob("*.parquet"))
+        before = set(work.glob("*"))
+        assert written < sum(map(len, texts.values()))
+    assert np.allclose(*scores, rtol=1e-9)
+
+
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [5, -3, 2**62, 0], range(1000)):
+        assert pitman_yor.unpack(pitman_yor.pack(np.array(numbers, np.int64))).tolist() == list(numbers)
+        assert pitman_yor.unpack_rising(pitman_yor.pack_rising(np.array(numbers, np.int64))).tolist() == list(numbers)
+
+
 def test_odd_texts(odd_docs):
     rows = pitman_yor.score_texts(odd_docs, F.col("doc_id") % 2 == 0).collect()
     check_counts(dict(enumerate(ODD_TEXTS)), rows, lambda i: i % 2 == 1)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
+from viewpulse.llm import similar
 from viewpulse.llm.components import connected_components
 from viewpulse.llm.similar import rare_grams, similar_groups
 
@@ -74,6 +75,31 @@ def test_copies_of_a_template_are_not_all_compared(spark):
         assert pairs.select("x.doc_id", "y.doc_id").distinct().count() == 1
 
 
+def test_a_large_group_is_joined_once_with_what_lies_outside(spark, monkeypatch):
+    rng = random.Random(8)
+    common = [f"t{n}" for n in range(200)]
+    met = []
+    whole = similar.rare_pairs
+
+    def watched(rare, possible, percent):
+        pairs = whole(rare, possible, percent)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similar, "rare_pairs", watched)
+    texts = {}
+    for i in range(150):  # near copies, and every tenth text has only three quarters in common with them
+        words = common[:]
+        start = rng.randrange(150) if i % 10 else 0
+        for place in range(start, start + (4 if i % 10 else 50)):
+            words[place] = f"own{rng.getrandbits(60)}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs, 5, 80).collect()}
+    assert got == groups_plainly(texts, 5, 80)
+    assert met and met[0] < 150
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(10, 40)] + [(3, 3)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect())

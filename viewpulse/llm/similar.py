@@ -9,8 +9,9 @@ No tile is expanded into all its pairs.  Equal sets are one entry.  First
 every document is compared with the first of its tiles.  Documents of tiles
 that this doesn't connect look alike without being similar, as copies of a
 template do.  They are compared only if they share one of their rarest
-n-grams, which two similar sets always do.  Two documents that stay
-uncompared are already in the same component.
+n-grams, which two similar sets always do, and if enough n-grams follow the
+first one they share.  Two documents that stay uncompared are already in the
+same component.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.common import slices, stage, text_or_empty
@@ -30,6 +31,8 @@ SIGNATURE_WORDS = 8
 # Smallest hashes that make one tile key, and the chance that a similar pair has no common key.
 ROWS = 5
 MISS = 1e-8
+# How many of the rare n-grams before one are looked at to see whether two documents have met already.
+PRIOR = 16
 
 
 def keys_needed(similarity: float) -> int:
@@ -139,11 +142,13 @@ def _gram_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def rare_grams(docs: DataFrame, wanted: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, gram``: of each document in ``wanted`` so many n-grams that a similar one shares one of them.
+    """``doc_id, gram, rank, prior``: of each document in ``wanted`` so many n-grams that a similar one shares one of them.
 
     All sets are put in the same order, rare n-grams first.  Sets of which
     one has n members and that share enough of them can't differ in all of
-    its first n - ceil(similarity * n) + 1.
+    its first n - ceil(similarity * n) + 1.  ``rank`` is the n-gram's place
+    in that order, and ``prior`` has some of the rare ones before it.  Those
+    that no other document has are left out.
     """
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
@@ -156,7 +161,33 @@ def rare_grams(docs: DataFrame, wanted: DataFrame, size: int, percent: int) -> D
     grams = stage(_gram_sets(docs, wanted, size).mapInArrow(members, "doc_id long, gram long, first long"), "gram-members")
     counts = stage(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram-counts")
     order = Window.partitionBy("doc_id").orderBy("n", "gram")
-    return grams.join(counts, "gram").withColumn("rank", F.row_number().over(order)).where("rank <= first").select("doc_id", "gram")
+    return grams.join(counts, "gram").withColumn("rank", F.row_number().over(order)).where("rank <= first and n > 1").select(
+        "doc_id", "gram", "rank", F.collect_list("gram").over(order.rowsBetween(-PRIOR, -1)).alias("prior"))
+
+
+def rare_pairs(rare: DataFrame, possible: Column, percent: int) -> DataFrame:
+    """``a, b``: documents of different parts that meet at a rare n-gram and may be similar; few pairs come twice.
+
+    ``rare`` adds ``part`` and ``sketch`` to what ``rare_grams`` returns.
+    Of two such documents at least one is outside the part that has most
+    of the n-gram's documents, so those inside aren't joined with each other.
+    At the first n-gram that two sets share, they share none before it, and
+    at most as many as follow in the shorter rest.
+    """
+    main = rare.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("gram").agg(
+        F.max_by("part", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1").select("gram", "main")
+    met = stage(rare.join(main, "gram").withColumn("inside", F.expr("part = main")).drop("main"), "rare-grams-of-parts")
+    first = F.expr(f"(100 + {percent}) * least(x.n_shingles - x_rank + 1, y.n_shingles - y_rank + 1)"
+                   f" >= {percent} * (x.n_shingles + y.n_shingles) and not arrays_overlap(x_prior, y_prior)")
+
+    def side(rows: DataFrame, node: str, sketch: str) -> DataFrame:
+        return rows.select("gram", F.col("doc_id").alias(node), F.col("part").alias(f"{node}_part"), F.col("sketch").alias(sketch),
+                           F.col("rank").alias(f"{sketch}_rank"), F.col("prior").alias(f"{sketch}_prior"),
+                           F.col("inside").alias(f"{node}_inside"))
+
+    one, other = side(met.where("not inside"), "a", "x"), side(met, "b", "y")
+    apart = F.expr("a_part != b_part and (b_inside or a < b)")
+    return one.join(other, (one["gram"] == other["gram"]) & apart & possible & first).select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -232,11 +263,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     open_tiles = placed.where("part != lead_part").select("tile").distinct()
     crowd = stage(placed.join(open_tiles, "tile", "left_semi").select("doc_id", "part").distinct(), "unconnected-documents")
     rare = stage(rare_grams(texts, crowd, shingle_words, percent).join(crowd, "doc_id").join(sketch, "doc_id"), "rare-grams")
-    one = rare.select("gram", F.col("doc_id").alias("a"), F.col("part").alias("a_part"), F.col("sketch").alias("x"))
-    other = rare.select("gram", F.col("doc_id").alias("b"), F.col("part").alias("b_part"), F.col("sketch").alias("y"))
-    rest = one.join(other, (one["gram"] == other["gram"]) & F.expr("a_part != b_part and a < b") & possible).select(
-        "a", "b").distinct()
-    more = _verified(rest, texts, shingle_words, percent)
+    more = _verified(rare_pairs(rare, possible, percent).distinct(), texts, shingle_words, percent)
 
     found = stage(connected_components(near.unionByName(more)), "components")
     # A set's first document has its smallest id, so the component's smallest id is among them.
